@@ -19,11 +19,19 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dec(value, precision: int = 38, scale: int | None = None) -> Column:
-    """A typed decimal literal (never a double)."""
+def dec(value, precision: int | None = None, scale: int | None = None) -> Column:
+    """A typed decimal literal (never a double).
+
+    The type is as narrow as the value allows: comparing a decimal(5,2)
+    column with a decimal(38,0) literal would widen both to a type without
+    room for the fraction and compare rounded values.
+    """
     d = Decimal(str(value))
     if scale is None:
         scale = max(-d.as_tuple().exponent, 0)
+    if precision is None:
+        int_digits = max(len(str(abs(int(d)))), 1)
+        precision = int_digits + scale
     return F.lit(d).cast(DecimalType(precision, scale))
 
 
