@@ -9,14 +9,18 @@ are those of :mod:`revlens.config`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import churn as churn_ops
 from .operators import subscriptions as sub_ops
 from .operators import support as support_ops
 from .operators import usage as usage_ops
-from .plans import churn, cohorts, health, product, revenue, support
-from .sources import quality
+from .plans import churn, cohorts, dashboard, health, product, revenue, support
+from .sources import loading, quality
+from .sources.store import TableStore, shared_work_dir
+from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
 from .tables import read_table, read_tables
 
 
@@ -287,3 +291,50 @@ def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
 def conform_schema(spark: SparkSession, path: str) -> DataFrame:
     """The subscriptions table in its declared names, order and types."""
     return read_table(spark, path, "subscriptions")
+
+
+# Jobs that write ---------------------------------------------------------------
+#
+# Their outputs go under the cluster's shared checkpoint folder, in a store
+# named after the job and the input folder, so reruns on the same input find
+# their earlier commits.
+
+def _store(spark: SparkSession, job: str, path: str) -> TableStore:
+    tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{shared_work_dir(spark)}/revlens/{job}/{tag}")
+
+
+def refresh_dashboard_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write every dashboard dataset as a named table; one row per table."""
+    return dashboard.refresh_dashboard_tables(_t(spark, path), _store(spark, "dashboard", path))
+
+
+def validated_load(spark: SparkSession, path: str) -> DataFrame:
+    """Check all declared rules and publish the tables that pass."""
+    return loading.validated_load(_t(spark, path), _store(spark, "validated", path))
+
+
+def publish_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the five tables once (exact repeats removed) and register views."""
+    return loading.publish_tables(_t(spark, path), _store(spark, "published", path))
+
+
+def deduplicate_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Write usage and tickets without exact repeats; quarantine the repeats."""
+    return loading.deduplicate_facts(_t(spark, path), _store(spark, "deduplicated", path))
+
+
+def export_risk_register(spark: SparkSession, path: str) -> DataFrame:
+    """Write the risk register as one CSV file and return the rows read back."""
+    store = _store(spark, "exports", path)
+    out = loading.export_csv(health.customer_risk_register(_t(spark, path)), store, "customer_risk_register")
+    return loading.read_exported_csv(spark, out, loading.REGISTER_SCHEMA)
+
+
+def daily_usage_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream every usage file under ``path`` into daily totals per feature."""
+    store = _store(spark, "usage_stream", path)
+    return _daily_usage_stream(
+        spark, f"{path.rstrip('/')}/feature_usage*.parquet",
+        f"{store.root}/totals", f"{store.root}/_checkpoint",
+    )

@@ -144,12 +144,16 @@ def at_risk_accounts(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
     return customer_risk_register(t, as_of).where(F.col("risk_category") != F.lit("Healthy"))
 
 
-def health_register_colored(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
-    """The register with a status colour per risk band."""
+def with_risk_color(register: DataFrame) -> DataFrame:
+    """Add the status colour of each risk band."""
     colors = {
         "Healthy": config.COLOR_GOOD,
         "Medium Risk": config.COLOR_WARN,
         "High Risk": config.COLOR_BAD,
     }
-    reg = customer_risk_register(t, as_of)
-    return reg.withColumn("risk_color", lookup("risk_category", colors))
+    return register.withColumn("risk_color", lookup("risk_category", colors))
+
+
+def health_register_colored(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
+    """The register with a status colour per risk band."""
+    return with_risk_color(customer_risk_register(t, as_of))
