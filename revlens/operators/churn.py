@@ -24,7 +24,7 @@ def _latest_struct():
 
 def latest_churn(churn: DataFrame) -> DataFrame:
     """Date and reason of each account's most recent churn, over all dates."""
-    g = churn.groupBy("account_id").agg(
+    g = churn.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         _latest_struct().alias("last"), F.count(F.lit(1)).alias("churn_events")
     )
     return g.where(F.col("last").isNotNull()).select(
@@ -39,7 +39,7 @@ def latest_churn(churn: DataFrame) -> DataFrame:
 def latest_churn_dates(churn: DataFrame) -> DataFrame:
     """Per account, the greatest churn_date over all its events."""
     return (
-        churn.where(F.col("churn_date").isNotNull())
+        churn.where(F.col("churn_date").isNotNull() & F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.max("churn_date").alias("last_churn_date"))
     )

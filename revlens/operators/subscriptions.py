@@ -30,7 +30,7 @@ def account_mrr(subs: DataFrame, as_of=config.REPORT_DATE) -> DataFrame:
     the map side, so a hot account does not skew the shuffle.
     """
     return (
-        subs.where(is_active_at(as_of))
+        subs.where(is_active_at(as_of) & F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             money(F.sum("mrr_amount")).alias("mrr_amount"),
@@ -43,7 +43,9 @@ def account_mrr_at(subs: DataFrame, dates: dict[str, object]) -> DataFrame:
     """Per account, MRR active at each named date in one scan.
 
     A column is NULL when the account has nothing active on that date.
-    Only accounts active on at least one of the dates are returned.
+    Only accounts active on at least one of the dates are returned; rows
+    without an account_id form one NULL-keyed group, so totals over
+    subscriptions stay complete while callers count only real accounts.
     """
     any_active = None
     aggs = []
@@ -63,7 +65,7 @@ def collapse_subscriptions(subs: DataFrame, as_of=config.REPORT_DATE) -> DataFra
     """
     top = F.max(F.struct(tier_rank().alias("r"), F.col("plan_tier").alias("t")))
     return (
-        subs.where(is_active_at(as_of))
+        subs.where(is_active_at(as_of) & F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(top.alias("top"), money(F.sum("mrr_amount")).alias("total_mrr"))
         .select(

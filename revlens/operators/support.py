@@ -25,7 +25,9 @@ def support_stats(tickets: DataFrame, since=None) -> DataFrame:
     """
     start = _dt.datetime.combine(config.as_date(since or default_since()), _dt.time())
     t = distinct_tickets(
-        tickets.where(F.col("submitted_at") >= F.lit(start).cast("timestamp_ntz")),
+        tickets.where(
+            (F.col("submitted_at") >= F.lit(start).cast("timestamp_ntz")) & F.col("account_id").isNotNull()
+        ),
         "account_id", "satisfaction_score", "escalation_flag",
     )
     g = t.groupBy("account_id").agg(

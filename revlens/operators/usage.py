@@ -47,6 +47,7 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     per_sub = _per_subscription(usage, [], since)
     g = (
         per_sub.join(subs.select("subscription_id", "account_id"), "subscription_id")
+        .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             F.sum("records").alias("usage_records"),

@@ -1,4 +1,5 @@
 -- One-row revenue snapshot at 2024-12-31 with prior date 2024-11-30.
+-- A NULL account_id adds its MRR to the totals but is not an account.
 -- Ratios are rounded half away from zero with integer arithmetic:
 -- round(n / d, k) = (2·n·10^k + d) // (2·d) · 10^-k for n >= 0, d > 0.
 WITH per AS (
@@ -11,13 +12,15 @@ WITH per AS (
     WHERE is_trial = false AND mrr_amount > 0
     GROUP BY account_id
 ), s AS (
-    SELECT SUM(mrr_r) AS total_mrr, COUNT(mrr_r) AS active_accounts,
-           SUM(mrr_p) AS prior_mrr, COUNT(mrr_p) AS active_prior,
-           SUM(CASE WHEN mrr_p IS NOT NULL THEN mrr_r END) AS retained_mrr
+    SELECT SUM(mrr_r) AS total_mrr,
+           COUNT(mrr_r) FILTER (WHERE account_id IS NOT NULL) AS active_accounts,
+           SUM(mrr_p) AS prior_mrr,
+           COUNT(mrr_p) FILTER (WHERE account_id IS NOT NULL) AS active_prior,
+           SUM(CASE WHEN mrr_p IS NOT NULL AND account_id IS NOT NULL THEN mrr_r END) AS retained_mrr
     FROM per
 ), c AS (
     SELECT COUNT(*) FILTER (WHERE d > DATE '2024-11-30' AND d <= DATE '2024-12-31') AS churned
-    FROM (SELECT account_id, MAX(churn_date) AS d FROM churn_events GROUP BY account_id)
+    FROM (SELECT account_id, MAX(churn_date) AS d FROM churn_events WHERE account_id IS NOT NULL GROUP BY account_id)
 )
 SELECT CAST(total_mrr AS DECIMAL(20,2)) AS total_mrr,
        CAST(total_mrr * 12 AS DECIMAL(20,2)) AS total_arr,

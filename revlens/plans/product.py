@@ -63,7 +63,7 @@ def feature_usage_monthly(t: Tables) -> DataFrame:
         F.sum("total_usage").cast("bigint").alias("total_usage"),
         F.sum("total_duration_secs").cast("bigint").alias("total_duration_secs"),
         F.sum("total_errors").cast("bigint").alias("total_errors"),
-        F.count(F.lit(1)).cast("bigint").alias("accounts"),
+        F.count("account_id").cast("bigint").alias("accounts"),
     )
 
 

@@ -27,12 +27,13 @@ D20_2 = DecimalType(20, 2)
 def _snapshot_parts(t: Tables, report_date, prior_date) -> DataFrame:
     """One row with the subscription-side totals at both dates (one scan)."""
     per = account_mrr_at(t.subscriptions, {"mrr_r": report_date, "mrr_p": prior_date})
+    known = F.col("account_id").isNotNull()
     return per.agg(
         money(F.sum("mrr_r")).alias("total_mrr"),
-        F.count("mrr_r").alias("active_accounts"),
+        F.count(F.when(known, F.col("mrr_r"))).alias("active_accounts"),
         money(F.sum("mrr_p")).alias("prior_mrr"),
-        F.count("mrr_p").alias("active_prior"),
-        money(F.sum(F.when(F.col("mrr_p").isNotNull(), F.col("mrr_r")))).alias("retained_mrr"),
+        F.count(F.when(known, F.col("mrr_p"))).alias("active_prior"),
+        money(F.sum(F.when(known & F.col("mrr_p").isNotNull(), F.col("mrr_r")))).alias("retained_mrr"),
     )
 
 
@@ -68,7 +69,7 @@ def kpi_snapshot(t: Tables, report_date=config.REPORT_DATE, prior_date=config.PR
 def monthly_churn_rate(t: Tables, prior_date=config.PRIOR_DATE, report_date=config.REPORT_DATE) -> DataFrame:
     """Accounts whose latest churn is in (P, R] over accounts active at P."""
     active = (
-        t.subscriptions.where(is_active_at(prior_date))
+        t.subscriptions.where(is_active_at(prior_date) & F.col("account_id").isNotNull())
         .select("account_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("active_prior"))
@@ -127,10 +128,15 @@ def _month_pairs(grid: DataFrame, keys: list[str], months: list[_dt.date], prev_
     )
 
 
+def _with_account(t: Tables) -> DataFrame:
+    """Subscriptions that name an account (a NULL account_id is no account)."""
+    return t.subscriptions.where(F.col("account_id").isNotNull())
+
+
 def account_monthly_mrr(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> DataFrame:
     """Month-end MRR of every ever-paying account for every month, zero-filled."""
     months = config.month_span(first_month, last_month)
-    grid = month_end_mrr(t.subscriptions, ["account_id"], months)
+    grid = month_end_mrr(_with_account(t), ["account_id"], months)
     return _month_pairs(grid, ["account_id"], months, True).select(
         "account_id", "month_start", F.col("mrr").cast(D20_2)
     )
@@ -149,7 +155,7 @@ def _classify(p: Column, c: Column) -> list[Column]:
 def mrr_movements(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> DataFrame:
     """Per account and month: previous and current MRR split into movements."""
     months = config.month_span(first_month, last_month)
-    grid = month_end_mrr(t.subscriptions, ["account_id"], months)
+    grid = month_end_mrr(_with_account(t), ["account_id"], months)
     rows = _month_pairs(grid, ["account_id"], months, True)
     p, c = F.col("prev_mrr"), F.col("mrr")
     return rows.select(
@@ -184,7 +190,7 @@ def _churned_by_month(t: Tables, months: list[_dt.date]) -> DataFrame:
     lo, hi = months[0], config.month_end(months[-1])
     ev = t.churn_events.where(
         (F.col("churn_date") >= F.lit(lo)) & (F.col("churn_date") <= F.lit(hi))
-    ).select("account_id", month_start("churn_date").alias("month_start"))
+    ).where(F.col("account_id").isNotNull()).select("account_id", month_start("churn_date").alias("month_start"))
     return ev.distinct().groupBy("month_start").agg(F.count(F.lit(1)).alias("churned_accounts"))
 
 
@@ -193,7 +199,8 @@ def _kpi_frame(t: Tables, months: list[_dt.date]) -> DataFrame:
     grid = month_end_mrr(t.subscriptions, ["account_id"], months)
     rows = _month_pairs(grid, ["account_id"], months, True)
     agg = rows.groupBy("month_start").agg(
-        money(F.sum("mrr")).alias("mrr"), F.count_if(F.col("mrr") > 0).alias("active_accounts")
+        money(F.sum("mrr")).alias("mrr"),
+        F.count_if((F.col("mrr") > 0) & F.col("account_id").isNotNull()).alias("active_accounts"),
     )
     cal = _calendar(t, months)
     return (
@@ -377,7 +384,9 @@ def monthly_churn_series(t: Tables, first_month=config.FIRST_MONTH, last_month=c
     ext = [config.add_months(months[0], -1), *months]
     grid = month_end_mrr(t.subscriptions, ["account_id"], ext)
     rows = _month_pairs(grid, ["account_id"], months, False)
-    active = rows.groupBy("month_start").agg(F.count_if(F.col("prev_mrr") > 0).alias("active_prior"))
+    active = rows.groupBy("month_start").agg(
+        F.count_if((F.col("prev_mrr") > 0) & F.col("account_id").isNotNull()).alias("active_prior")
+    )
     last = latest_churn_dates(t.churn_events)
     lo, hi = months[0], config.month_end(months[-1])
     churned = (
@@ -403,7 +412,7 @@ def nrr_series(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST
     p, c = F.col("prev_mrr"), F.col("mrr")
     agg = rows.groupBy("month_start").agg(
         money(F.sum(F.when(p > 0, p))).alias("prior_mrr"),
-        money(F.sum(F.when((p > 0) & (c > 0), c))).alias("retained_mrr"),
+        money(F.sum(F.when((p > 0) & (c > 0) & F.col("account_id").isNotNull(), c))).alias("retained_mrr"),
     )
     out = _calendar(t, months).join(agg, "month_start", "left")
     return out.select(
