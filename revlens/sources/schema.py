@@ -148,6 +148,9 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     equal to the stored type are free (Catalyst removes them).
     """
     df = apply_defaults(df, table)
+    declared = [(n, t) for n, t, _, _ in COLUMNS[table]]
+    if [(f.name, f.dataType) for f in df.schema.fields] == declared:
+        return df
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for name, typ, _, _ in COLUMNS[table]:

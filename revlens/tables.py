@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .sources.schema import TABLES, conform_schema
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazy DataFrames of the five tables; nothing is read until an action."""
+    """The five tables as DataFrames.
 
-    accounts: DataFrame
-    subscriptions: DataFrame
-    feature_usage: DataFrame
-    support_tickets: DataFrame
-    churn_events: DataFrame
+    Each table is given either as a DataFrame or as a zero-argument loader
+    that is called on first use, so a report only opens the tables it reads.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            src = self._sources[name]
+            self._frames[name] = src if isinstance(src, DataFrame) else src()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        return self.get(name)
 
     def items(self):
         return [(n, self.get(n)) for n in TABLES]
@@ -36,7 +48,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(**{n: read_table(spark, root, n) for n in TABLES})
+    """The five tables under ``root``, each opened when first used."""
+    return Tables(**{n: (lambda n=n: read_table(spark, root, n)) for n in TABLES})
 
 
 def distinct_usage(usage: DataFrame, *columns: str) -> DataFrame:
