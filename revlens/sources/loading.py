@@ -148,7 +148,12 @@ REGISTER_SCHEMA = StructType([
     StructField("last_churn_reason", StringType()),
 ])
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# Spark's CSV writer trims surrounding spaces unless told not to; names such
+# as "  Acme " must survive the round trip unchanged.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
