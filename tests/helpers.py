@@ -8,6 +8,11 @@ def text(v) -> str:
     return "NULL" if v is None else str(v)
 
 
+def row_key(row) -> tuple:
+    """Sort key that orders rows holding NULLs."""
+    return tuple((v is None, str(v)) for v in row)
+
+
 def rows_text(df, ordered: bool = False) -> list[str]:
     out = [",".join(text(v) for v in r) for r in df.collect()]
     return out if ordered else sorted(out)
