@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import money, pct, round_ratio, zero_money
-from ..operators.churn import churn_detail
-from ..operators.subscriptions import account_mrr, plan_movements
+from ..functions.predicates import is_paid, month_start, quarter_start
+from ..operators.subscriptions import account_mrr
 from ..tables import Tables, distinct_tickets
 
 
@@ -16,11 +16,19 @@ def _true(c: str) -> Column:
     return F.col(c) == F.lit(True)
 
 
+def _account_tiers(t: Tables) -> DataFrame:
+    return t.accounts.select("account_id", "plan_tier")
+
+
 def churn_deep_dive(t: Tables) -> DataFrame:
     """Per account tier and reason: events, accounts, refunds, preceding plan
-    changes and reactivations (rate per event)."""
-    d = churn_detail(t.churn_events, t.accounts)
-    per_acc = d.groupBy("plan_tier", "reason_code", "account_id").agg(
+    changes and reactivations (rate per event).
+
+    Events are first reduced per (account, reason), so the join to accounts
+    carries one row per account and reason however many events an account
+    has; a hot account cannot skew it.
+    """
+    per_acc = t.churn_events.groupBy("account_id", "reason_code").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("refund_amount_usd").alias("refund_sum"),
         F.count("refund_amount_usd").alias("refund_n"),
@@ -28,7 +36,7 @@ def churn_deep_dive(t: Tables) -> DataFrame:
         F.count_if(_true("preceding_upgrade_flag")).alias("up"),
         F.count_if(_true("is_reactivation")).alias("react"),
     )
-    g = per_acc.groupBy("plan_tier", "reason_code").agg(
+    g = per_acc.join(_account_tiers(t), "account_id").groupBy("plan_tier", "reason_code").agg(
         F.sum("events").alias("churn_events"),
         F.count(F.lit(1)).alias("unique_accounts"),
         F.sum("refund_sum").alias("refund_sum"),
@@ -62,27 +70,36 @@ def churn_reason_share(t: Tables) -> DataFrame:
 
 
 def churn_by_quarter_reason(t: Tables) -> DataFrame:
-    """Events of known accounts per calendar quarter and reason."""
-    d = churn_detail(t.churn_events, t.accounts)
-    return d.groupBy("churn_quarter", "reason_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("churn_events")
+    """Events of known accounts per calendar quarter and reason.
+
+    Counted per (account, quarter, reason) before the semi-join to accounts.
+    """
+    per_acc = t.churn_events.groupBy(
+        "account_id", quarter_start("churn_date").alias("churn_quarter"), "reason_code"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    known = per_acc.join(t.accounts.select("account_id"), "account_id", "left_semi")
+    return known.groupBy("churn_quarter", "reason_code").agg(
+        F.sum("n").cast("bigint").alias("churn_events")
     )
 
 
 def churn_reason_tier_matrix(t: Tables, tiers=("Basic", "Pro", "Enterprise")) -> DataFrame:
     """Event counts with reasons as rows and account tiers as columns.
 
-    Conditional counts rather than ``pivot``: the tier list is fixed, so no
-    extra job is needed to discover pivot values.
+    Conditional sums rather than ``pivot``: the tier list is fixed, so no
+    extra job is needed to discover pivot values. Events are counted per
+    (account, reason) before the join to accounts.
     """
-    d = churn_detail(t.churn_events, t.accounts)
+    per_acc = t.churn_events.groupBy("account_id", "reason_code").agg(F.count(F.lit(1)).alias("n"))
+    d = per_acc.join(_account_tiers(t), "account_id")
     tier = F.col("plan_tier")
     known = F.lit(False)
     cols = []
     for name in tiers:
-        cols.append(F.count_if(tier == F.lit(name)).cast("bigint").alias(name.lower()))
+        cols.append(F.coalesce(F.sum(F.when(tier == F.lit(name), F.col("n"))), F.lit(0))
+                    .cast("bigint").alias(name.lower()))
         known = known | F.coalesce(tier == F.lit(name), F.lit(False))
-    cols.append(F.count_if(~known).cast("bigint").alias("other"))
+    cols.append(F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("other"))
     return d.groupBy("reason_code").agg(*cols)
 
 
@@ -115,14 +132,28 @@ def churn_preceding_plan_change(t: Tables) -> DataFrame:
 
 def plan_movement_funnel(t: Tables) -> DataFrame:
     """Upgrade and downgrade counts and whole-subscription MRR by tier,
-    industry and start month."""
-    m = plan_movements(t.subscriptions, t.accounts)
+    industry and start month.
+
+    Flagged subscriptions are reduced per (account, tier, month) before the
+    join that brings in the account's industry.
+    """
     up, down = _true("upgrade_flag"), _true("downgrade_flag")
-    g = m.groupBy("plan_tier", "industry", "movement_month").agg(
-        F.count_if(up).alias("upgrades"),
-        F.count_if(down).alias("downgrades"),
-        money(F.sum(F.when(up, F.col("mrr_amount")))).alias("upgrade_mrr"),
-        money(F.sum(F.when(down, F.col("mrr_amount")))).alias("downgrade_mrr"),
+    flagged = t.subscriptions.where(is_paid() & (up | down))
+    per_acc = flagged.groupBy(
+        "account_id", "plan_tier", month_start("start_date").alias("movement_month")
+    ).agg(
+        F.count_if(up).alias("up_n"),
+        F.count_if(down).alias("down_n"),
+        F.sum(F.when(up, F.col("mrr_amount"))).alias("up_mrr"),
+        F.sum(F.when(down, F.col("mrr_amount"))).alias("down_mrr"),
+    )
+    g = per_acc.join(t.accounts.select("account_id", "industry"), "account_id").groupBy(
+        "plan_tier", "industry", "movement_month"
+    ).agg(
+        F.sum("up_n").alias("upgrades"),
+        F.sum("down_n").alias("downgrades"),
+        money(F.sum("up_mrr")).alias("upgrade_mrr"),
+        money(F.sum("down_mrr")).alias("downgrade_mrr"),
     )
     out = g.select(
         "plan_tier", "industry", "movement_month",
