@@ -51,19 +51,16 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, precision: int
     ``q = (2|n|·10^k + |d|) div (2|d|)`` is the half-up rounding of
     ``|n|/|d|·10^k``; the sign is restored afterwards. NULL when either side
     is NULL or the divisor is zero. The rounded value times ``10^k`` must fit
-    a long, which any business-sized amount does.
+    a long, which any business-sized amount does. Pass column names (or
+    small expressions): each input is referenced a few times in the result.
     """
     n, d = col_of(num), col_of(den)
-    an, ad = F.abs(n), F.abs(d)
-    q = int_div(an * F.lit(2 * 10**scale) + ad, ad * F.lit(2))
-    negative = (n < 0) != (d < 0)
-    signed = F.when(negative, -q).otherwise(q).cast(DecimalType(38, 0))
+    ad = F.abs(F.nullif(d, F.lit(0)))
+    q = int_div(F.abs(n) * F.lit(2 * 10**scale) + ad, ad * F.lit(2))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    signed = (q * sign).cast(DecimalType(38, 0))
     scaled = signed * F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else signed
-    return (
-        F.when(d.isNull() | n.isNull() | (d == 0), F.lit(None))
-        .otherwise(scaled)
-        .cast(DecimalType(precision, scale))
-    )
+    return scaled.cast(DecimalType(precision, scale))
 
 
 def pct(num: Column | str, den: Column | str, scale: int, precision: int = 5) -> Column:

@@ -62,19 +62,21 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
     w1, w2, w3, w4 = (dec(w) for w in weights)
     # Scale the usage component to 0..100 and the CSAT mean (1..5) to 0..100.
     usage_pts = u * F.lit(100) / F.lit(target) if target != 100 else u
-    score_num = (
-        w1 * usage_pts * n * r
-        + w2 * F.lit(20) * c * r
-        + w3 * err_num * n
-        + w4 * esc_num * r
+    parts = j.select(
+        *rows.columns,
+        usage_pts.alias("_u"), r.alias("_r"), n.alias("_n"), c.alias("_c"),
+        err_num.alias("_err"), esc_num.alias("_esc"),
     )
-    return j.select(
+    u_, r_, n_, c_ = F.col("_u"), F.col("_r"), F.col("_n"), F.col("_c")
+    score_num = w1 * u_ * n_ * r_ + w2 * F.lit(20) * c_ * r_ + w3 * F.col("_err") * n_ + w4 * F.col("_esc") * r_
+    scored = parts.select("*", score_num.alias("_num"), (n_ * r_).alias("_den"))
+    return scored.select(
         *rows.columns,
-        usage_pts.cast(D5_2).alias("usage_score"),
-        round_ratio(c * F.lit(20), n, 2, 5).alias("csat_score"),
-        round_ratio(err_num, r, 2, 5).alias("error_score"),
-        round_ratio(esc_num, n, 2, 5).alias("escalation_score"),
-        round_ratio(score_num, n * r, 2, 5).alias("health_score"),
+        u_.cast(D5_2).alias("usage_score"),
+        round_ratio(c_ * F.lit(20), "_n", 2, 5).alias("csat_score"),
+        round_ratio("_err", "_r", 2, 5).alias("error_score"),
+        round_ratio("_esc", "_n", 2, 5).alias("escalation_score"),
+        round_ratio("_num", "_den", 2, 5).alias("health_score"),
     )
 
 
