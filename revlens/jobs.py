@@ -17,7 +17,7 @@ from .operators import churn as churn_ops
 from .operators import subscriptions as sub_ops
 from .operators import support as support_ops
 from .operators import usage as usage_ops
-from .plans import churn, cohorts, dashboard, health, product, revenue, support
+from .plans import calendar, churn, cohorts, dashboard, health, product, revenue, support
 from .sources import loading, quality
 from .sources.store import TableStore, shared_work_dir
 from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
@@ -266,6 +266,10 @@ def account_overview(spark: SparkSession, path: str) -> DataFrame:
     return churn.account_overview(_t(spark, path))
 
 
+def date_dimension(spark: SparkSession, path: str) -> DataFrame:
+    return calendar.date_dimension(_t(spark, path))
+
+
 # Data quality -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:

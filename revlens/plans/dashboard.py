@@ -3,6 +3,9 @@ each as a named output table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +17,36 @@ from . import churn, cohorts, health, product, revenue, support
 
 def dashboard_datasets(t: Tables, report_date=config.REPORT_DATE, prior_date=config.PRIOR_DATE,
                        first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> dict:
-    """Name -> lazy DataFrame of each dashboard dataset (register excluded)."""
+    """Name -> zero-argument builder of each dashboard dataset (register excluded)."""
     return {
-        "kpi_snapshot": revenue.kpi_snapshot(t, report_date, prior_date),
-        "kpi_cards": revenue.kpi_cards(t, last_month),
-        "kpi_trend_labels": revenue.kpi_trend_labels(t, first_month, last_month),
-        "mrr_waterfall": revenue.mrr_waterfall(t, first_month, last_month),
-        "mrr_growth_by_tier": revenue.mrr_growth_by_tier(t, first_month, last_month),
-        "active_mrr_by_industry": revenue.active_mrr_by_industry(t, report_date),
-        "revenue_by_segment": revenue.revenue_by_segment(t, report_date),
-        "cohort_retention": cohorts.cohort_retention(t, report_date),
-        "churn_reason_share": churn.churn_reason_share(t),
-        "churn_by_quarter_reason": churn.churn_by_quarter_reason(t),
-        "churn_reason_tier_matrix": churn.churn_reason_tier_matrix(t),
-        "churn_preceding_plan_change": churn.churn_preceding_plan_change(t),
-        "reactivation_rate": churn.reactivation_rate(t),
-        "accounts_by_tier": churn.accounts_by_tier(t),
-        "upgrades_vs_downgrades": churn.upgrades_vs_downgrades(t),
-        "arr_by_referral_source": revenue.arr_by_referral_source(t, report_date),
-        "mrr_concentration_by_tier": revenue.mrr_concentration_by_tier(t, report_date),
-        "top_features": product.top_features(t),
-        "feature_adoption": product.feature_adoption(t),
-        "support_sla": support.support_sla(t),
-        "sla_breach_by_priority": support.sla_breach_by_priority(t),
-        "support_kpis": support.support_kpis(t),
+        "kpi_snapshot": lambda: revenue.kpi_snapshot(t, report_date, prior_date),
+        "kpi_cards": lambda: revenue.kpi_cards(t, last_month),
+        "kpi_trend_labels": lambda: revenue.kpi_trend_labels(t, first_month, last_month),
+        "mrr_waterfall": lambda: revenue.mrr_waterfall(t, first_month, last_month),
+        "mrr_growth_by_tier": lambda: revenue.mrr_growth_by_tier(t, first_month, last_month),
+        "active_mrr_by_industry": lambda: revenue.active_mrr_by_industry(t, report_date),
+        "revenue_by_segment": lambda: revenue.revenue_by_segment(t, report_date),
+        "cohort_retention": lambda: cohorts.cohort_retention(t, report_date),
+        "churn_reason_share": lambda: churn.churn_reason_share(t),
+        "churn_by_quarter_reason": lambda: churn.churn_by_quarter_reason(t),
+        "churn_reason_tier_matrix": lambda: churn.churn_reason_tier_matrix(t),
+        "churn_preceding_plan_change": lambda: churn.churn_preceding_plan_change(t),
+        "reactivation_rate": lambda: churn.reactivation_rate(t),
+        "accounts_by_tier": lambda: churn.accounts_by_tier(t),
+        "upgrades_vs_downgrades": lambda: churn.upgrades_vs_downgrades(t),
+        "arr_by_referral_source": lambda: revenue.arr_by_referral_source(t, report_date),
+        "mrr_concentration_by_tier": lambda: revenue.mrr_concentration_by_tier(t, report_date),
+        "top_features": lambda: product.top_features(t),
+        "feature_adoption": lambda: product.feature_adoption(t),
+        "support_sla": lambda: support.support_sla(t),
+        "sla_breach_by_priority": lambda: support.sla_breach_by_priority(t),
+        "support_kpis": lambda: support.support_kpis(t),
     }
 
 
 def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.REPORT_DATE,
                              prior_date=config.PRIOR_DATE, first_month=config.FIRST_MONTH,
-                             last_month=config.LAST_MONTH) -> DataFrame:
+                             last_month=config.LAST_MONTH, parallel_writes: int = 4) -> DataFrame:
     """Write one table per dashboard dataset and commit them together.
 
     The risk register is computed once and written; the at-risk list and the
@@ -51,21 +54,26 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
     lineage and avoids scoring every account three times. All tables of a
     refresh become visible in a single manifest commit, so readers see the
     previous refresh whole until the new one is complete; a rerun after a
-    stop recomputes the same tables into new folders.
+    stop recomputes the same tables into new folders. Independent tables
+    are written by ``parallel_writes`` concurrent Spark jobs.
     """
     run_id = new_run_id()
-    entries = []
 
-    def put(name: str, df: DataFrame) -> str:
-        path = store.write(name, df, run_id)
-        entries.append((name, path, store.count_written(path)))
-        return path
+    def put(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str, int]:
+        name, build = item
+        path = store.write(name, build(), run_id)
+        return name, path, store.count_written(path)
 
-    reg_path = put("customer_risk_register", health.customer_risk_register(t, report_date))
-    reg = store.spark.read.parquet(reg_path)
-    put("at_risk_accounts", reg.where(F.col("risk_category") != F.lit("Healthy"))
-        .orderBy(F.col("health_score").asc(), F.col("revenue_at_stake_usd").desc(), "account_id"))
-    put("health_register_colored", health.with_risk_color(reg))
-    for name, df in dashboard_datasets(t, report_date, prior_date, first_month, last_month).items():
-        put(name, df)
+    # Open every table once up front so the worker threads share the reads.
+    t.items()
+    reg_entry = put(("customer_risk_register", lambda: health.customer_risk_register(t, report_date)))
+    reg = store.spark.read.parquet(reg_entry[1])
+    jobs = [
+        ("at_risk_accounts", lambda: reg.where(F.col("risk_category") != F.lit("Healthy"))
+         .orderBy(F.col("health_score").asc(), F.col("revenue_at_stake_usd").desc(), "account_id")),
+        ("health_register_colored", lambda: health.with_risk_color(reg)),
+        *dashboard_datasets(t, report_date, prior_date, first_month, last_month).items(),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        entries = [reg_entry, *pool.map(put, jobs)]
     return store.commit(run_id, entries)
