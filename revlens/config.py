@@ -46,6 +46,24 @@ COLOR_WARN = "#F59E0B"
 COLOR_BAD = "#EF4444"
 
 TOP_FEATURES_K = 10
+
+# Session settings these jobs are designed for on a cluster. Adaptive
+# execution sizes shuffle partitions from the data, converts joins to
+# broadcasts only when a side's measured size is under the threshold, and
+# splits skewed join partitions; the initial partition count should be high
+# enough that each partition fits executor memory at full scale.
+RECOMMENDED_SPARK_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 COHORT_OFFSETS = (0, 1, 2, 3, 6)
 
 

@@ -82,6 +82,10 @@ def nrr_series(spark: SparkSession, path: str) -> DataFrame:
     return revenue.nrr_series(_t(spark, path))
 
 
+def churned_mrr_by_reason(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.churned_mrr_by_reason(_t(spark, path))
+
+
 def revenue_by_segment(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_by_segment(_t(spark, path))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from .. import config
 from ..functions.numeric import money, zero_money
@@ -133,15 +132,3 @@ def month_end_mrr(subs: DataFrame, keys: list[str], months: list) -> DataFrame:
 def _active_on(day) -> Column:
     d = F.lit(day)
     return (F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") > d))
-
-
-def month_array_rows(grid: DataFrame, keys: list[str], months: list, value: str = "mrr") -> DataFrame:
-    """Explode an aligned month array into (keys, month_start, value) rows."""
-    month_arr = F.array(*[F.lit(m) for m in months])
-    return grid.select(
-        *keys,
-        F.inline(F.arrays_zip(month_arr.alias("month_start"), F.col(value).alias(value))),
-    )
-
-
-MRR_TYPE = DecimalType(20, 2)

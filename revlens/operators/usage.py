@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     no subscription drop.
     """
     if since is None:
-        since = config.REPORT_DATE - __import__("datetime").timedelta(days=config.LOOKBACK_DAYS)
+        since = config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
     per_sub = _per_subscription(usage, [], since)
     g = (
         per_sub.join(subs.select("subscription_id", "account_id"), "subscription_id")

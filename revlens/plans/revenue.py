@@ -421,6 +421,38 @@ def nrr_series(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST
     )
 
 
+def churned_mrr_by_reason(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> DataFrame:
+    """Per month and churn reason: events, accounts and the MRR they held.
+
+    Each (account, month, reason) with a churn event in the month carries the
+    account's MRR at the previous month end (0 if it held none). Events are
+    reduced per (account, month, reason) before they meet the per-account
+    month-end MRR array, so neither side of the join is skewed by an account
+    with many events or subscriptions; the prior MRR is read from the array
+    by month index instead of a range join.
+    """
+    months = config.month_span(first_month, last_month)
+    ext = [config.add_months(months[0], -1), *months]
+    grid = month_end_mrr(_with_account(t), ["account_id"], ext)
+    lo, hi = months[0], config.month_end(months[-1])
+    ev = (
+        t.churn_events.where(
+            F.col("account_id").isNotNull()
+            & (F.col("churn_date") >= F.lit(lo)) & (F.col("churn_date") <= F.lit(hi))
+        )
+        .groupBy("account_id", month_start("churn_date").alias("month_start"), "reason_code")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    idx = F.months_between("month_start", F.lit(lo)).cast("int") + 1
+    prior = F.coalesce(F.element_at("mrr", idx), zero_money())
+    j = ev.join(grid, "account_id", "left").select("month_start", "reason_code", "n", prior.alias("prior"))
+    return j.groupBy("month_start", "reason_code").agg(
+        F.sum("n").cast("bigint").alias("churn_events"),
+        F.count(F.lit(1)).cast("bigint").alias("churned_accounts"),
+        money(F.sum("prior")).alias("mrr_at_churn"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Revenue by dimension
 # --------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from ..tables import Tables
 from .quality import bad_row_flags
-from .schema import PRIMARY_KEY, TABLES, apply_defaults, conform_schema, schema_of
+from .schema import PRIMARY_KEY, TABLES, apply_defaults, conform_schema
 from .store import TableStore, new_run_id
 
 RULES = ["rule_not_null", "rule_primary_key", "rule_foreign_key", "rule_length"]
@@ -173,7 +173,3 @@ def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-
-
-def declared_schema(table: str) -> StructType:
-    return schema_of(table)
