@@ -114,19 +114,26 @@ def month_end_mrr(subs: DataFrame, keys: list[str], months: list) -> DataFrame:
     """Month-end MRR per group as an array aligned with ``months``.
 
     Element i sums ``mrr_amount`` of the group's paid subscriptions active
-    on the last day of ``months[i]`` (0.00 if none). One conditional sum per
-    month inside a single aggregation: one shuffle, map-side combining, no
-    accounts x months grid and no range join. Groups are those with any paid
-    subscription at any date.
+    on the last day of ``months[i]`` (0.00 if none). A subscription is
+    active at the end of month i exactly when its start month index is <= i
+    and its end month index (if any) is > i, so each row gets two integer
+    month indexes once and every month is one conditional sum over them:
+    one aggregation, one shuffle, map-side combining, no accounts x months
+    grid and no range join. Groups are those with any paid subscription.
     """
-    sums = [
-        F.coalesce(
-            money(F.sum(F.when(_active_on(config.month_end(m)), F.col("mrr_amount")))),
-            zero_money(),
-        )
-        for m in months
-    ]
-    return paid_subscriptions(subs).groupBy(*keys).agg(F.array(*sums).alias("mrr"))
+    first = months[0]
+    start_idx = F.months_between(month_start("start_date"), F.lit(first)).cast("int")
+    end_idx = F.months_between(month_start("end_date"), F.lit(first)).cast("int")
+    big = len(months) + 1
+    idx = paid_subscriptions(subs).select(
+        *keys, "mrr_amount",
+        start_idx.alias("_s"),
+        F.coalesce(end_idx, F.lit(big)).alias("_e"),
+    )
+    s_, e_ = F.col("_s"), F.col("_e")
+    sums = [F.sum(F.when((s_ <= i) & (e_ > i), F.col("mrr_amount"))) for i in range(len(months))]
+    arr = F.transform(F.array(*sums), lambda x: F.coalesce(x, zero_money()))
+    return idx.groupBy(*keys).agg(arr.alias("mrr"))
 
 
 def _active_on(day) -> Column:
