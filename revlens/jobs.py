@@ -162,6 +162,10 @@ def customer_risk_register(spark: SparkSession, path: str) -> DataFrame:
     return health.customer_risk_register(_t(spark, path))
 
 
+def health_score_history(spark: SparkSession, path: str) -> DataFrame:
+    return health.health_score_history(_t(spark, path))
+
+
 def at_risk_accounts(spark: SparkSession, path: str) -> DataFrame:
     return health.at_risk_accounts(_t(spark, path))
 

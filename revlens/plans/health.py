@@ -13,10 +13,10 @@ from .. import config
 from ..functions.numeric import dec, round_ratio
 from ..functions.predicates import is_active_at, lookup
 from ..operators.churn import latest_churn
-from ..operators.subscriptions import collapse_subscriptions
+from ..operators.subscriptions import collapse_subscriptions, month_end_mrr
 from ..operators.support import support_stats
 from ..operators.usage import usage_stats
-from ..tables import Tables
+from ..tables import Tables, distinct_tickets, distinct_usage
 
 D5_2 = DecimalType(5, 2)
 
@@ -29,15 +29,7 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
     """Attach the four components and the weighted score per account.
 
     Usage and tickets are each reduced per account *before* they meet the
-    account rows, which avoids a usage x ticket fan-out. The weighted score
-    is rounded once, from a single exact fraction over ``n·r``:
-
-        w1·min(100,U)·n·r + w2·20·C·r + w3·max(0, 100·r − 10·E)·n
-        + w4·100·(n − X)·r
-
-    with U total usage, E total errors over r rated records, C the imputed
-    CSAT total and X escalations over n tickets. An account without usage
-    takes U = E = 0, r = 1; without tickets C = neutral, X = 0, n = 1.
+    account rows, which avoids a usage x ticket fan-out.
     """
     us = usage_stats(t.feature_usage, t.subscriptions, since).select(
         "account_id", F.col("total_usage").alias("U"), F.col("total_errors").alias("E"),
@@ -48,6 +40,23 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
         F.col("escalations").alias("X_raw"),
     )
     j = rows.join(us, "account_id", "left").join(ss, "account_id", "left")
+    return score_components(j, rows.columns, weights)
+
+
+def score_components(j: DataFrame, keep: list[str], weights=config.HEALTH_WEIGHTS) -> DataFrame:
+    """Health components and score from per-account activity totals.
+
+    ``j`` carries ``U`` (usage), ``E`` (errors) over ``r_raw`` rated records,
+    and ``C_raw`` (imputed CSAT total) and ``X_raw`` (escalations) over
+    ``n_raw`` tickets; NULLs mean no activity. The weighted score is rounded
+    once, from a single exact fraction over ``n·r``:
+
+        w1·min(100,U)·n·r + w2·20·C·r + w3·max(0, 100·r − 10·E)·n
+        + w4·100·(n − X)·r
+
+    An account without usage takes U = E = 0, r = 1; without tickets
+    C = neutral, X = 0, n = 1.
+    """
     has_err = F.coalesce(F.col("r_raw"), F.lit(0)) > 0
     has_tix = F.col("n_raw").isNotNull()
     target, penalty, neutral = config.USAGE_TARGET, config.ERROR_PENALTY, config.NEUTRAL_CSAT
@@ -63,7 +72,7 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
     # Scale the usage component to 0..100 and the CSAT mean (1..5) to 0..100.
     usage_pts = u * F.lit(100) / F.lit(target) if target != 100 else u
     parts = j.select(
-        *rows.columns,
+        *keep,
         usage_pts.alias("_u"), r.alias("_r"), n.alias("_n"), c.alias("_c"),
         err_num.alias("_err"), esc_num.alias("_esc"),
     )
@@ -71,7 +80,7 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
     score_num = w1 * u_ * n_ * r_ + w2 * F.lit(20) * c_ * r_ + w3 * F.col("_err") * n_ + w4 * F.col("_esc") * r_
     scored = parts.select("*", score_num.alias("_num"), (n_ * r_).alias("_den"))
     return scored.select(
-        *rows.columns,
+        *keep,
         u_.cast(D5_2).alias("usage_score"),
         round_ratio(c_ * F.lit(20), "_n", 2, 5).alias("csat_score"),
         round_ratio("_err", "_r", 2, 5).alias("error_score"),
@@ -159,3 +168,97 @@ def with_risk_color(register: DataFrame) -> DataFrame:
 def health_register_colored(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
     """The register with a status colour per risk band."""
     return with_risk_color(customer_risk_register(t, as_of))
+
+
+def _covering_month_ends(day, month_ends: list, lookback_days: int):
+    """Month ends whose lookback window [end − lookback, end] holds ``day``."""
+    ends = F.array(*[F.lit(e) for e in month_ends])
+    return F.filter(ends, lambda e: (e >= day) & (F.date_sub(e, lookback_days) <= day))
+
+
+def health_score_history(
+    t: Tables,
+    first_month=config.FIRST_MONTH,
+    last_month=config.LAST_MONTH,
+    lookback_days: int = config.LOOKBACK_DAYS,
+    weights=config.HEALTH_WEIGHTS,
+    cutoffs=config.RISK_CUTOFFS,
+) -> DataFrame:
+    """Monthly health score of each active account, for back-testing bands.
+
+    For every month end E of the range and every account present in
+    accounts with MRR at E, the score uses usage dated in [E − lookback, E]
+    and tickets submitted on those days (each usage_id and ticket_id once),
+    with the same components, weights and rounding as the point-in-time
+    score. ``churned_within_lookback`` tells whether the account has a churn
+    event in (E, E + lookback], so bands can be compared with what followed.
+
+    Usage and tickets are first reduced per (account, day); each daily row
+    then feeds only the few month ends whose window covers it (at most
+    lookback / 28 + 1), so the fan-out is bounded and partial aggregation
+    absorbs busy accounts.
+    """
+    months = config.month_span(first_month, last_month)
+    ends = [config.month_end(m) for m in months]
+    lo = ends[0] - _dt.timedelta(days=lookback_days)
+    hi = ends[-1]
+    grid = month_end_mrr(t.subscriptions.where(F.col("account_id").isNotNull()), ["account_id"], months)
+    active = grid.select(
+        "account_id",
+        F.inline(F.arrays_zip(F.array(*[F.lit(e) for e in ends]).alias("month_end"), F.col("mrr").alias("mrr"))),
+    ).where(F.col("mrr") > 0).join(t.accounts.select("account_id"), "account_id", "left_semi")
+
+    usage = t.feature_usage.where((F.col("usage_date") >= F.lit(lo)) & (F.col("usage_date") <= F.lit(hi)))
+    u = distinct_usage(usage, "subscription_id", "usage_date", "usage_count", "error_count")
+    u_day = (
+        u.groupBy("subscription_id", "usage_date").agg(
+            F.sum("usage_count").alias("U"), F.sum("error_count").alias("E"),
+            F.count("error_count").alias("r_raw"),
+        )
+        .join(t.subscriptions.select("subscription_id", "account_id"), "subscription_id")
+        .where(F.col("account_id").isNotNull())
+        .select("account_id", "U", "E", "r_raw",
+                F.explode(_covering_month_ends(F.col("usage_date"), ends, lookback_days)).alias("month_end"))
+        .groupBy("account_id", "month_end")
+        .agg(F.sum("U").alias("U"), F.sum("E").alias("E"), F.sum("r_raw").alias("r_raw"))
+    )
+    tk = t.support_tickets.withColumn("_day", F.to_date("submitted_at")).where(
+        (F.col("_day") >= F.lit(lo)) & (F.col("_day") <= F.lit(hi)) & F.col("account_id").isNotNull()
+    )
+    tk = distinct_tickets(tk, "account_id", "_day", "satisfaction_score", "escalation_flag")
+    t_day = (
+        tk.select("account_id", "satisfaction_score", "escalation_flag",
+                  F.explode(_covering_month_ends(F.col("_day"), ends, lookback_days)).alias("month_end"))
+        .groupBy("account_id", "month_end")
+        .agg(
+            F.count(F.lit(1)).alias("n_raw"),
+            F.sum(F.coalesce(F.col("satisfaction_score"), F.lit(config.NEUTRAL_CSAT))).alias("C_raw"),
+            F.count_if(F.col("escalation_flag") == F.lit(True)).alias("X_raw"),
+        )
+    )
+    churn_hi = hi + _dt.timedelta(days=lookback_days)
+    ch = (
+        t.churn_events.where(
+            F.col("account_id").isNotNull()
+            & (F.col("churn_date") > F.lit(ends[0])) & (F.col("churn_date") <= F.lit(churn_hi))
+        )
+        .select("account_id", F.explode(F.filter(
+            F.array(*[F.lit(e) for e in ends]),
+            lambda e: (F.col("churn_date") > e) & (F.col("churn_date") <= F.date_add(e, lookback_days)),
+        )).alias("month_end"))
+        .distinct()
+        .withColumn("_churned", F.lit(True))
+    )
+    keys = ["account_id", "month_end"]
+    j = active.join(u_day, keys, "left").join(t_day, keys, "left").join(ch, keys, "left")
+    scored = score_components(j.withColumn("churned_within_lookback",
+                                           F.coalesce(F.col("_churned"), F.lit(False))),
+                              ["month_end", "account_id", "mrr", "churned_within_lookback"], weights)
+    return scored.select(
+        F.trunc("month_end", "month").alias("month_start"),
+        "account_id",
+        F.col("mrr").cast("decimal(20,2)").alias("mrr"),
+        "usage_score", "csat_score", "error_score", "escalation_score", "health_score",
+        risk_category(F.col("health_score"), cutoffs).alias("risk_category"),
+        "churned_within_lookback",
+    )
