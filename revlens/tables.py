@@ -55,16 +55,23 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
 def distinct_usage(usage: DataFrame, *columns: str) -> DataFrame:
     """Usage rows with each usage_id once.
 
-    Rows sharing a usage_id are exact copies, so keeping any one of them is
-    exact. Projecting first means only the needed columns are shuffled, and
-    the partial (map-side) dedup runs before the exchange on usage_id, whose
-    hash spreads evenly even when one subscription holds a large share.
+    Rows sharing a usage_id are exact copies, so a distinct over the
+    projected columns keeps exactly one of each. Projecting first means only
+    the needed columns are shuffled. The rows are hash-partitioned on
+    usage_id, which spreads evenly even when one subscription holds a large
+    share; the distinct is then a hash aggregate that runs after the
+    exchange, in parallel, instead of a map-side pass over nearly unique keys
+    (copies seldom share an input split, so that pass removes almost nothing).
     """
     cols = ["usage_id", *[c for c in columns if c != "usage_id"]]
-    return usage.select(*cols).dropDuplicates(["usage_id"])
+    return usage.select(*cols).repartition("usage_id").distinct()
 
 
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
-    """Tickets with each ticket_id once (repeats are exact copies)."""
+    """Tickets with each ticket_id once (repeats are exact copies).
+
+    Same plan as :func:`distinct_usage`: hash-partition on ticket_id, then a
+    distinct over the projected columns.
+    """
     cols = ["ticket_id", *[c for c in columns if c != "ticket_id"]]
-    return tickets.select(*cols).dropDuplicates(["ticket_id"])
+    return tickets.select(*cols).repartition("ticket_id").distinct()
