@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import pct
 from ..functions.predicates import month_start
-from ..operators.subscriptions import subscription_months
+from ..operators.subscriptions import paid_subscriptions, subscription_months
 from ..tables import Tables
 
 
@@ -57,19 +57,67 @@ def cohort_retention_full(t: Tables, horizon=config.REPORT_DATE) -> DataFrame:
     )
 
 
+def _paid_spans(subs: DataFrame, horizon) -> DataFrame:
+    """Distinct (account, first month, last month) of paid subscriptions.
+
+    Months are month starts; an open subscription runs to the horizon's
+    month and a reversed or start-less span is dropped, as in
+    :func:`subscription_months`. The distinct is combined map-side and
+    hashed on all three columns, so an account holding very many
+    subscriptions shrinks to its distinct spans before it meets accounts.
+    """
+    lo = month_start("start_date")
+    hi = F.coalesce(month_start("end_date"), F.lit(config.as_month(horizon)))
+    return (
+        paid_subscriptions(subs)
+        .where(F.col("account_id").isNotNull())
+        .select("account_id", lo.alias("first_month"), hi.alias("last_month"))
+        .where(F.col("first_month") <= F.col("last_month"))
+        .distinct()
+    )
+
+
 def cohort_retention(t: Tables, horizon=config.REPORT_DATE, offsets=config.COHORT_OFFSETS) -> DataFrame:
     """Share of each cohort retained at the chosen offsets, one column each.
 
-    A cohort retained only at other offsets still gets a row (its cells are
-    NULL), so offsets are chosen after the per-cohort grouping.
+    Retained at offset k means holding a paid subscription that touches the
+    month k months after the signup month. Only the chosen offsets are
+    tested, so subscriptions are never expanded into months: each distinct
+    span sets one flag per offset, flags are OR-ed per account and counted
+    per cohort. A cohort with any retained month from signup on gets a row;
+    an offset nobody reached is NULL rather than 0.
     """
-    full = cohort_retention_full(t, horizon)
-    cells = [
-        F.max(F.when(F.col("month_num") == k, F.col("retention_pct"))).alias(f"m{k}_pct")
-        for k in offsets
-    ]
+    c = F.col("cohort_month")
+    first, last = F.col("first_month"), F.col("last_month")
+
+    def covers(k: int) -> Column:
+        m = F.add_months(c, k)
+        return (first <= m) & (m <= last)
+
+    spans = _paid_spans(t.subscriptions, horizon).join(
+        signup_cohorts(t.accounts).where(c.isNotNull()), "account_id"
+    )
+    per_account = spans.groupBy("account_id", "cohort_month").agg(
+        F.bool_or(last >= c).alias("_any"),
+        *[F.bool_or(covers(k)).alias(f"_m{k}") for k in offsets],
+    )
+    per_cohort = (
+        per_account.groupBy("cohort_month")
+        .agg(
+            F.count_if("_any").alias("_any"),
+            *[F.count_if(F.col(f"_m{k}")).alias(f"_m{k}") for k in offsets],
+        )
+        .where(F.col("_any") > 0)
+    )
     return (
-        full.groupBy("cohort_month")
-        .agg(F.max("cohort_size").alias("cohort_size"), *cells)
+        per_cohort.join(cohort_sizes(t), "cohort_month")
+        .select(
+            "cohort_month",
+            "cohort_size",
+            *[
+                F.when(F.col(f"_m{k}") > 0, pct(f"_m{k}", "cohort_size", 1)).alias(f"m{k}_pct")
+                for k in offsets
+            ],
+        )
         .orderBy("cohort_month")
     )
