@@ -35,3 +35,15 @@ def test_usage_scan_is_pruned_and_filtered(spark, smoke_dir):
 def test_no_cartesian_product_of_tables(spark, smoke_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, smoke_dir))
     assert "CartesianProduct" not in plan
+
+
+def test_cohort_retention_does_not_expand_months(spark, smoke_dir):
+    # Only the chosen offsets are tested, so no row per subscription-month.
+    plan = plan_text(jobs.cohort_retention(spark, smoke_dir))
+    assert "Generate" not in plan and "explode" not in plan
+
+
+def test_usage_dedup_is_a_hash_distinct_after_one_exchange(spark, smoke_dir):
+    plan = plan_text(jobs.feature_adoption(spark, smoke_dir))
+    assert "hashpartitioning(usage_id" in plan
+    assert "SortAggregate" not in plan
