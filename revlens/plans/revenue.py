@@ -229,15 +229,24 @@ def monthly_kpis(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LA
     )
 
 
-def _with_previous(k: DataFrame, first: _dt.date) -> DataFrame:
-    """Join each month to the previous month's KPIs (NULL before ``first``)."""
-    prev = k.where(F.col("month_start") >= F.lit(first)).select(
-        F.add_months("month_start", 1).alias("month_start"),
-        F.col("mrr").alias("p_mrr"),
-        F.col("active_accounts").alias("p_accounts"),
-        F.col("churned_accounts").alias("p_churned"),
+def _with_previous(k: DataFrame) -> DataFrame:
+    """Each month with the previous month's KPIs (NULL for the first month).
+
+    ``k`` holds one row per month of a gap-free range, so the previous month
+    is the previous row; taking it with ``lag`` computes ``k`` once instead
+    of joining it to a second copy of itself. The window sees one row per
+    month of the range, never facts.
+    """
+    w = Window.orderBy("month_start")
+    is_prev = F.lag("month_start").over(w) == F.add_months("month_start", -1)
+    return k.select(
+        "*",
+        *[
+            F.when(is_prev, F.lag(c).over(w)).alias(p)
+            for c, p in [("mrr", "p_mrr"), ("active_accounts", "p_accounts"),
+                         ("churned_accounts", "p_churned")]
+        ],
     )
-    return k.join(prev, "month_start", "left")
 
 
 def _change(num: Column, den: Column) -> Column:
@@ -266,7 +275,7 @@ def _changes(k: DataFrame) -> DataFrame:
 
 def _kpi_changes(t: Tables, months: list[_dt.date]) -> DataFrame:
     k = _kpi_frame(t, months)
-    return _changes(_with_previous(k, months[0]))
+    return _changes(_with_previous(k))
 
 
 def kpi_mom_changes(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> DataFrame:
@@ -328,7 +337,7 @@ def kpi_cards(t: Tables, month=config.LAST_MONTH) -> DataFrame:
     m = config.as_month(month)
     months = [config.add_months(m, -1), m]
     k = _kpi_frame(t, months)
-    ch = _changes(_with_previous(k, months[0])).where(F.col("month_start") == F.lit(m))
+    ch = _changes(_with_previous(k)).where(F.col("month_start") == F.lit(m))
     v26 = DecimalType(26, 2)
     mrr_change = _change(F.col("mrr_num"), F.col("mrr_den"))
     arpu_value = round_ratio("mrr", "active_accounts", 2, 26)
