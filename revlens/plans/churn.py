@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import money, pct, round_ratio, zero_money
-from ..functions.predicates import is_paid, month_start, quarter_start
-from ..operators.subscriptions import account_mrr
+from ..functions.predicates import is_active_at, is_paid, month_start, quarter_start
 from ..tables import Tables, distinct_tickets
 
 
@@ -189,8 +188,12 @@ def accounts_by_tier(t: Tables) -> DataFrame:
 def account_overview(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
     """Per account: profile, active MRR, subscription, ticket and churn counts
     and latest churn date. Each fact is reduced per account before the join."""
-    mrr = account_mrr(t.subscriptions, as_of).select("account_id", F.col("mrr_amount").alias("active_mrr"))
-    subs = t.subscriptions.groupBy("account_id").agg(F.count(F.lit(1)).alias("subscriptions"))
+    # Active MRR and the subscription count come from one pass over
+    # subscriptions, combined per account on the map side.
+    subs = t.subscriptions.groupBy("account_id").agg(
+        money(F.sum(F.when(is_active_at(as_of), F.col("mrr_amount")))).alias("active_mrr"),
+        F.count(F.lit(1)).alias("subscriptions"),
+    )
     tix = distinct_tickets(t.support_tickets, "account_id").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("tickets")
     )
@@ -198,8 +201,7 @@ def account_overview(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
         F.count(F.lit(1)).alias("churn_events"), F.max("churn_date").alias("last_churn_date")
     )
     a = t.accounts.select("account_id", "industry", "plan_tier")
-    j = a.join(mrr, "account_id", "left").join(subs, "account_id", "left") \
-        .join(tix, "account_id", "left").join(ch, "account_id", "left")
+    j = a.join(subs, "account_id", "left").join(tix, "account_id", "left").join(ch, "account_id", "left")
     zero = F.lit(0).cast("bigint")
     return j.select(
         "account_id", "industry", "plan_tier",
