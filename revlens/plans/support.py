@@ -21,30 +21,33 @@ def _tickets(t: Tables) -> DataFrame:
     return distinct_tickets(t.support_tickets, *_TICKET_COLS)
 
 
-def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values).
-
-    Values are first counted per (key, value) with map-side combining, so
-    the ordered window per key runs over distinct values only, not over rows;
-    the result is an exact decimal, never an interpolated double.
+def median_bounds(counts: DataFrame, key: str, value: str, cnt: str) -> DataFrame:
+    """The two middle values per ``key`` from value counts.
+
+    ``counts`` holds one row per (key, value) with ``cnt`` occurrences; rows
+    with a NULL value must carry ``cnt`` = 0. The ordered window per key
+    runs over distinct values only, never over rows, and the median is the
+    exact mean of the two returned values (equal for an odd count), never
+    an interpolated double. Returns ``counts`` with ``_lo`` / ``_hi``
+    columns that are non-NULL only on the rows holding the middle values.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
-        key, value, "cnt",
-        F.sum("cnt").over(w).alias("cum"),
-        F.sum("cnt").over(Window.partitionBy(key)).alias("n"),
+        "*",
+        F.sum(cnt).over(w).alias("_cum"),
+        F.sum(cnt).over(Window.partitionBy(key)).alias("_n"),
     )
-    lo_rank = F.floor((F.col("n") + 1) / 2)
-    hi_rank = F.floor(F.col("n") / 2) + 1
-    prev = F.col("cum") - F.col("cnt")
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+    prev = F.col("_cum") - F.col(cnt)
 
     def covers(rank: Column) -> Column:
-        return (prev < rank) & (rank <= F.col("cum"))
+        return (prev < rank) & (rank <= F.col("_cum"))
 
-    return ranked.groupBy(key).agg(
-        F.max(F.when(covers(lo_rank), F.col(value))).alias("_lo"),
-        F.max(F.when(covers(hi_rank), F.col(value))).alias("_hi"),
+    return ranked.select(
+        *counts.columns,
+        F.when(covers(lo_rank), F.col(value)).alias("_lo"),
+        F.when(covers(hi_rank), F.col(value)).alias("_hi"),
     )
 
 
@@ -61,10 +64,12 @@ def support_sla(t: Tables, thresholds: dict | None = None) -> DataFrame:
     imputed CSAT, escalation rate, SLA breaches and open tickets."""
     tk = _tickets(t)
     hours = sla_hours("priority", thresholds)
-    agg = tk.groupBy("priority").agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        F.sum("resolution_time_hours").alias("res_sum"),
-        F.count("resolution_time_hours").alias("res_n"),
+    res = F.col("resolution_time_hours")
+    # One row per (priority, resolution hours) carrying every per-ticket
+    # total: both the per-priority sums and the median's ordered window run
+    # on these rows, whose number is bounded by distinct hour values.
+    per_value = tk.groupBy("priority", "resolution_time_hours").agg(
+        F.count(F.lit(1)).alias("tickets"),
         F.sum("first_response_time_minutes").alias("frt_sum"),
         F.count("first_response_time_minutes").alias("frt_n"),
         F.sum(F.coalesce(F.col("satisfaction_score"), F.lit(config.NEUTRAL_CSAT))).alias("csat_sum"),
@@ -72,8 +77,20 @@ def support_sla(t: Tables, thresholds: dict | None = None) -> DataFrame:
         F.count_if(breached("resolution_time_hours", hours)).alias("sla_breaches"),
         F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
     )
-    med = exact_median(tk, "priority", "resolution_time_hours").withColumnRenamed("priority", "_p")
-    j = agg.join(med, F.col("priority").eqNullSafe(F.col("_p")), "left")
+    rated = per_value.select("*", F.when(res.isNotNull(), F.col("tickets")).otherwise(F.lit(0)).alias("res_n"))
+    j = median_bounds(rated, "priority", "resolution_time_hours", "res_n").groupBy("priority").agg(
+        F.sum("tickets").alias("total_tickets"),
+        F.sum(res * F.col("res_n")).alias("res_sum"),
+        F.sum("res_n").alias("res_n"),
+        F.sum("frt_sum").alias("frt_sum"),
+        F.sum("frt_n").alias("frt_n"),
+        F.sum("csat_sum").alias("csat_sum"),
+        F.sum("escalations").alias("escalations"),
+        F.sum("sla_breaches").alias("sla_breaches"),
+        F.sum("open_tickets").alias("open_tickets"),
+        F.max("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
+    )
     out = j.select(
         "priority",
         F.col("total_tickets").cast("bigint"),
