@@ -63,6 +63,23 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, precision: int
     return scaled.cast(DecimalType(precision, scale))
 
 
+def try_round_ratio(num: Column | str, den: Column | str, scale: int, precision: int = 20) -> Column:
+    """:func:`round_ratio` of two long integers in long arithmetic.
+
+    NULL when an intermediate value would overflow a long (and, like
+    ``round_ratio``, when either side is NULL or the divisor is zero), so
+    ``coalesce(try_round_ratio(...), round_ratio(...))`` is exact and runs
+    the slower decimal arithmetic only for extreme values.
+    """
+    n, d = col_of(num), col_of(den)
+    ad = F.abs(F.nullif(d, F.lit(0)))
+    q = int_div(F.try_add(F.try_multiply(F.abs(n), F.lit(2 * 10**scale)), ad), F.try_multiply(ad, F.lit(2)))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    signed = (q * sign).cast(DecimalType(18, 0))
+    scaled = signed * F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else signed
+    return scaled.cast(DecimalType(precision, scale))
+
+
 def pct(num: Column | str, den: Column | str, scale: int, precision: int = 5) -> Column:
     """``100 · num / den`` rounded half away from zero."""
     return round_ratio(col_of(num) * F.lit(100), den, scale, precision)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from .. import config
-from ..functions.numeric import dec, round_ratio
+from ..functions.numeric import dec, round_ratio, try_round_ratio
 from ..functions.predicates import is_active_at, lookup
 from ..operators.churn import latest_churn
 from ..operators.subscriptions import collapse_subscriptions, month_end_mrr
@@ -71,21 +71,66 @@ def score_components(j: DataFrame, keep: list[str], weights=config.HEALTH_WEIGHT
     w1, w2, w3, w4 = (dec(w) for w in weights)
     # Scale the usage component to 0..100 and the CSAT mean (1..5) to 0..100.
     usage_pts = u * F.lit(100) / F.lit(target) if target != 100 else u
+    # The same integers as longs. Long arithmetic is much cheaper than
+    # decimal(38,0); each long result is NULL on overflow, and the decimal
+    # form is then used instead, so results stay exact for any counts.
+    w_scale = max(0, *(-Decimal(w).as_tuple().exponent for w in weights))
+    w_int = [Decimal(w).scaleb(w_scale) for w in weights]
+    fast = target == 100 and all(w == w.to_integral_value() for w in w_int)
+    lu = F.least(F.coalesce(F.col("U"), F.lit(0)), F.lit(target)).cast("bigint")
+    le = F.when(has_err, F.col("E")).otherwise(F.lit(0)).cast("bigint")
+    lr = F.when(has_err, F.col("r_raw")).otherwise(F.lit(1)).cast("bigint")
+    ln = F.when(has_tix, F.col("n_raw")).otherwise(F.lit(1)).cast("bigint")
+    lc = F.when(has_tix, F.col("C_raw")).otherwise(F.lit(neutral)).cast("bigint")
+    lx = F.when(has_tix, F.col("X_raw")).otherwise(F.lit(0)).cast("bigint")
+    l_err = F.try_subtract(F.try_multiply(lr, F.lit(100)), F.try_multiply(le, F.lit(penalty)))
+    l_err = F.when(l_err < 0, F.lit(0).cast("bigint")).otherwise(l_err)
+    l_esc = F.try_multiply(F.try_subtract(ln, lx), F.lit(100))
     parts = j.select(
         *keep,
         usage_pts.alias("_u"), r.alias("_r"), n.alias("_n"), c.alias("_c"),
         err_num.alias("_err"), esc_num.alias("_esc"),
+        lu.alias("_lu"), lr.alias("_lr"), ln.alias("_ln"), lc.alias("_lc"),
+        l_err.alias("_lerr"), l_esc.alias("_lesc"),
     )
     u_, r_, n_, c_ = F.col("_u"), F.col("_r"), F.col("_n"), F.col("_c")
+    lu_, lr_, ln_, lc_ = F.col("_lu"), F.col("_lr"), F.col("_ln"), F.col("_lc")
     score_num = w1 * u_ * n_ * r_ + w2 * F.lit(20) * c_ * r_ + w3 * F.col("_err") * n_ + w4 * F.col("_esc") * r_
-    scored = parts.select("*", score_num.alias("_num"), (n_ * r_).alias("_den"))
+
+    def mul(*xs) -> Column:
+        out = xs[0]
+        for x in xs[1:]:
+            out = F.try_multiply(out, x)
+        return out
+
+    def add(*xs) -> Column:
+        out = xs[0]
+        for x in xs[1:]:
+            out = F.try_add(out, x)
+        return out
+
+    wl = [F.lit(int(w)) for w in w_int]
+    l_num = add(
+        mul(wl[0], lu_, ln_, lr_), mul(wl[1], F.lit(20), lc_, lr_),
+        mul(wl[2], F.col("_lerr"), ln_), mul(wl[3], F.col("_lesc"), lr_),
+    )
+    l_den = mul(F.lit(10**w_scale), ln_, lr_)
+    scored = parts.select(
+        "*", score_num.alias("_num"), (n_ * r_).alias("_den"),
+        l_num.alias("_lnum"), l_den.alias("_lden"),
+    )
+
+    def exact(fast_num, fast_den, num, den) -> Column:
+        slow = round_ratio(num, den, 2, 5)
+        return F.coalesce(try_round_ratio(fast_num, fast_den, 2, 5), slow) if fast else slow
+
     return scored.select(
         *keep,
-        u_.cast(D5_2).alias("usage_score"),
-        round_ratio(c_ * F.lit(20), "_n", 2, 5).alias("csat_score"),
-        round_ratio("_err", "_r", 2, 5).alias("error_score"),
-        round_ratio("_esc", "_n", 2, 5).alias("escalation_score"),
-        round_ratio("_num", "_den", 2, 5).alias("health_score"),
+        (lu_ if fast else u_).cast(D5_2).alias("usage_score"),
+        exact(F.try_multiply(lc_, F.lit(20)), ln_, c_ * F.lit(20), "_n").alias("csat_score"),
+        exact(F.col("_lerr"), lr_, "_err", "_r").alias("error_score"),
+        exact(F.col("_lesc"), ln_, "_esc", "_n").alias("escalation_score"),
+        exact(F.col("_lnum"), F.col("_lden"), "_num", "_den").alias("health_score"),
     )
 
 
