@@ -60,77 +60,61 @@ def score_components(j: DataFrame, keep: list[str], weights=config.HEALTH_WEIGHT
     has_err = F.coalesce(F.col("r_raw"), F.lit(0)) > 0
     has_tix = F.col("n_raw").isNotNull()
     target, penalty, neutral = config.USAGE_TARGET, config.ERROR_PENALTY, config.NEUTRAL_CSAT
-    u = F.least(F.coalesce(F.col("U"), F.lit(0)), F.lit(target)).cast("decimal(38,0)")
-    e = F.when(has_err, F.col("E")).otherwise(F.lit(0)).cast("decimal(38,0)")
-    r = F.when(has_err, F.col("r_raw")).otherwise(F.lit(1)).cast("decimal(38,0)")
-    n = F.when(has_tix, F.col("n_raw")).otherwise(F.lit(1)).cast("decimal(38,0)")
-    c = F.when(has_tix, F.col("C_raw")).otherwise(F.lit(neutral)).cast("decimal(38,0)")
-    x = F.when(has_tix, F.col("X_raw")).otherwise(F.lit(0)).cast("decimal(38,0)")
+    parts = j.select(
+        *keep,
+        F.least(F.coalesce(F.col("U"), F.lit(0)), F.lit(target)).cast("bigint").alias("_u"),
+        F.when(has_err, F.col("E")).otherwise(F.lit(0)).cast("bigint").alias("_e"),
+        F.when(has_err, F.col("r_raw")).otherwise(F.lit(1)).cast("bigint").alias("_r"),
+        F.when(has_tix, F.col("n_raw")).otherwise(F.lit(1)).cast("bigint").alias("_n"),
+        F.when(has_tix, F.col("C_raw")).otherwise(F.lit(neutral)).cast("bigint").alias("_c"),
+        F.when(has_tix, F.col("X_raw")).otherwise(F.lit(0)).cast("bigint").alias("_x"),
+    )
+    lu, le, lr, ln, lc, lx = (F.col(k) for k in ("_u", "_e", "_r", "_n", "_c", "_x"))
+
+    # Exact forms in decimal(38,0), which no count can overflow.
+    u, e, r, n, c, x = (F.col(k).cast("decimal(38,0)") for k in ("_u", "_e", "_r", "_n", "_c", "_x"))
     err_num = F.greatest(r * F.lit(100) - e * F.lit(penalty), F.lit(0).cast("decimal(38,0)"))
     esc_num = (n - x) * F.lit(100)
     w1, w2, w3, w4 = (dec(w) for w in weights)
     # Scale the usage component to 0..100 and the CSAT mean (1..5) to 0..100.
     usage_pts = u * F.lit(100) / F.lit(target) if target != 100 else u
-    # The same integers as longs. Long arithmetic is much cheaper than
-    # decimal(38,0); each long result is NULL on overflow, and the decimal
-    # form is then used instead, so results stay exact for any counts.
+    score_num = w1 * usage_pts * n * r + w2 * F.lit(20) * c * r + w3 * err_num * n + w4 * esc_num * r
+
+    # The same fractions in long arithmetic, much cheaper than decimal(38,0).
+    # Each long result is NULL on overflow and the exact form is used
+    # instead; the exact forms sit only in that fallback branch, so they are
+    # evaluated only for such rows.
     w_scale = max(0, *(-Decimal(w).as_tuple().exponent for w in weights))
     w_int = [Decimal(w).scaleb(w_scale) for w in weights]
     fast = target == 100 and all(w == w.to_integral_value() for w in w_int)
-    lu = F.least(F.coalesce(F.col("U"), F.lit(0)), F.lit(target)).cast("bigint")
-    le = F.when(has_err, F.col("E")).otherwise(F.lit(0)).cast("bigint")
-    lr = F.when(has_err, F.col("r_raw")).otherwise(F.lit(1)).cast("bigint")
-    ln = F.when(has_tix, F.col("n_raw")).otherwise(F.lit(1)).cast("bigint")
-    lc = F.when(has_tix, F.col("C_raw")).otherwise(F.lit(neutral)).cast("bigint")
-    lx = F.when(has_tix, F.col("X_raw")).otherwise(F.lit(0)).cast("bigint")
-    l_err = F.try_subtract(F.try_multiply(lr, F.lit(100)), F.try_multiply(le, F.lit(penalty)))
-    l_err = F.when(l_err < 0, F.lit(0).cast("bigint")).otherwise(l_err)
-    l_esc = F.try_multiply(F.try_subtract(ln, lx), F.lit(100))
-    parts = j.select(
-        *keep,
-        usage_pts.alias("_u"), r.alias("_r"), n.alias("_n"), c.alias("_c"),
-        err_num.alias("_err"), esc_num.alias("_esc"),
-        lu.alias("_lu"), lr.alias("_lr"), ln.alias("_ln"), lc.alias("_lc"),
-        l_err.alias("_lerr"), l_esc.alias("_lesc"),
-    )
-    u_, r_, n_, c_ = F.col("_u"), F.col("_r"), F.col("_n"), F.col("_c")
-    lu_, lr_, ln_, lc_ = F.col("_lu"), F.col("_lr"), F.col("_ln"), F.col("_lc")
-    score_num = w1 * u_ * n_ * r_ + w2 * F.lit(20) * c_ * r_ + w3 * F.col("_err") * n_ + w4 * F.col("_esc") * r_
 
     def mul(*xs) -> Column:
         out = xs[0]
-        for x in xs[1:]:
-            out = F.try_multiply(out, x)
-        return out
-
-    def add(*xs) -> Column:
-        out = xs[0]
-        for x in xs[1:]:
-            out = F.try_add(out, x)
+        for v in xs[1:]:
+            out = F.try_multiply(out, v)
         return out
 
+    l_err = F.try_subtract(mul(lr, F.lit(100)), mul(le, F.lit(penalty)))
+    l_err = F.when(l_err < 0, F.lit(0).cast("bigint")).otherwise(l_err)
+    l_esc = mul(F.try_subtract(ln, lx), F.lit(100))
     wl = [F.lit(int(w)) for w in w_int]
-    l_num = add(
-        mul(wl[0], lu_, ln_, lr_), mul(wl[1], F.lit(20), lc_, lr_),
-        mul(wl[2], F.col("_lerr"), ln_), mul(wl[3], F.col("_lesc"), lr_),
-    )
-    l_den = mul(F.lit(10**w_scale), ln_, lr_)
-    scored = parts.select(
-        "*", score_num.alias("_num"), (n_ * r_).alias("_den"),
-        l_num.alias("_lnum"), l_den.alias("_lden"),
+    l_num = F.try_add(
+        F.try_add(mul(wl[0], lu, ln, lr), mul(wl[1], F.lit(20), lc, lr)),
+        F.try_add(mul(wl[2], l_err, ln), mul(wl[3], l_esc, lr)),
     )
+    l_den = mul(F.lit(10**w_scale), ln, lr)
 
-    def exact(fast_num, fast_den, num, den) -> Column:
+    def exact(fast_num: Column, fast_den: Column, num: Column, den: Column) -> Column:
         slow = round_ratio(num, den, 2, 5)
         return F.coalesce(try_round_ratio(fast_num, fast_den, 2, 5), slow) if fast else slow
 
-    return scored.select(
+    return parts.select(
         *keep,
-        (lu_ if fast else u_).cast(D5_2).alias("usage_score"),
-        exact(F.try_multiply(lc_, F.lit(20)), ln_, c_ * F.lit(20), "_n").alias("csat_score"),
-        exact(F.col("_lerr"), lr_, "_err", "_r").alias("error_score"),
-        exact(F.col("_lesc"), ln_, "_esc", "_n").alias("escalation_score"),
-        exact(F.col("_lnum"), F.col("_lden"), "_num", "_den").alias("health_score"),
+        (lu if fast else usage_pts).cast(D5_2).alias("usage_score"),
+        exact(mul(lc, F.lit(20)), ln, c * F.lit(20), n).alias("csat_score"),
+        exact(l_err, lr, err_num, r).alias("error_score"),
+        exact(l_esc, ln, esc_num, n).alias("escalation_score"),
+        exact(l_num, l_den, score_num, n * r).alias("health_score"),
     )
 
 
