@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.llm import chunked_bpe, decontamination, license_scan, token_counts, url_filter
+from revlens.llm import (
+    chunked_bpe,
+    collision_search,
+    decontamination,
+    language_mixture,
+    license_scan,
+    near_duplicates,
+    quality_crf,
+    token_counts,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +48,34 @@ def find_benchmark_words(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl or keep every page, by its URL."""
     return url_filter.filter_urls(_table(spark, folder, "pages"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from labels that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    out = language_mixture.held_out()
+    model = quality_crf.learn_quality(docs, _table(spark, folder, "labels").where(~out))
+    return quality_crf.score_quality(docs, model).select(
+        "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_bad_lines"
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    out = language_mixture.held_out()
+    model = language_mixture.learn_languages(docs.where(~out))
+    return language_mixture.identify_languages(docs, model).select(
+        "doc_id", out.alias("held_out"), "lang_pred", "score", "languages", "shares"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return collision_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
