@@ -119,8 +119,8 @@ def encode_texts(
 ) -> DataFrame:
     """Token count of every whole text, with digests of its ids and of the decoded text.
 
-    ``keep_tokens`` adds the ids themselves (``token_ids``: little-endian
-    unsigned 32-bit integers) and ``decoded``. No special tokens are added;
+    ``keep_tokens`` adds the ids themselves as ``token_ids``: little-endian
+    unsigned 32-bit integers. No special tokens are added;
     their strings inside texts are special tokens. A NULL text counts as
     empty. The default tokenizer is ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names.
@@ -133,12 +133,12 @@ def encode_texts(
             for t in texts:
                 ids, decoded = encoder.encode(t.encode("utf-8", "surrogatepass"))
                 row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())
-                rows.append(row + ((ids, decoded.decode()) if keep_tokens else ()))
+                rows.append(row + ((ids,) if keep_tokens else ()))
             return rows
 
         return encode
 
     results = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     if keep_tokens:
-        results |= {"token_ids": "binary", "decoded": "string"}
+        results |= {"token_ids": "binary"}
     return with_results(docs, [key], text, results, start)

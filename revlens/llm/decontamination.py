@@ -43,14 +43,14 @@ def item_blocks(items: DataFrame, item: str, text: str, size: int = BLOCK_WORDS)
         yield block
 
 
-def document_frequencies(docs: DataFrame, words: set[bytes], key: str, text: str) -> dict[bytes, int]:
+def document_frequencies(docs: DataFrame, words: set[bytes], text: str) -> dict[bytes, int]:
     """In how many of all documents each of ``words`` stands."""
     sought = docs.sparkSession.sparkContext.broadcast(words)
 
     def start():
         return lambda texts: [([w.decode("utf-8", "surrogatepass") for w in sought.value.intersection(plain_words(t))],) for t in texts]
 
-    found = with_results(docs, [key], text, {"found": "array<string>"}, start)
+    found = with_results(docs, [], text, {"found": "array<string>"}, start)
     counts = found.select(F.explode("found").alias("word")).groupBy("word").count()
     return {r["word"].encode("utf-8", "surrogatepass"): r["count"] for r in counts.toLocalIterator()}
 
@@ -116,7 +116,7 @@ def find_benchmark_words(
     """
     matched = None
     for block in item_blocks(benchmark, item, item_text):
-        frequency = document_frequencies(docs, {w for _, words in block for w in words}, key, text)
+        frequency = document_frequencies(docs, {w for _, words in block for w in words}, text)
         found = match_block(docs, windows_by_rarest_word(block, frequency, window_words), key, text)
         matched = found if matched is None else matched.join(
             found.select(key, F.col("hit_words").alias("more_words"), F.col("items").alias("more_items")), key

@@ -13,6 +13,7 @@ from revlens.llm import (
     license_scan,
     near_duplicates,
     quality_crf,
+    repeated_passages,
     token_counts,
     url_filter,
 )
@@ -79,3 +80,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document without passages of 50 words that an earlier document has."""
+    found = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("rest", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
