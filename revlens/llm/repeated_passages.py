@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens.llm.texts import spaced_words, window_hashes, with_results, word_hashes
+from revlens.llm.work_folder import written
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
@@ -45,7 +46,8 @@ def _hashes(text: str) -> tuple[list[bytes], np.ndarray]:
 def _joined_back(rows: DataFrame, value: str) -> DataFrame:
     """Per ``id``, those of its values that also stand in a row with another ``id``, with the smallest such id."""
     several = rows.groupBy(value).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return rows.join(several.select(value, "first"), value)
+    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a frequent value.
+    return rows.join(several.select(value, "first").hint("rebalance"), value)
 
 
 def remove_repeats(
@@ -76,9 +78,11 @@ def remove_repeats(
 
         return work
 
-    signed = with_results(docs, ["id"], "text", {"whole": "long", "anchors": "array<long>"}, sign).checkpoint()
+    signed = with_results(docs, ["id"], "text", {"whole": "long", "anchors": "array<long>"}, sign)
+    signed = written(signed, "anchors")
     # Of equal documents, only the first is looked at further: the others go as a whole.
-    copies = _joined_back(signed.where("whole IS NOT NULL").select("id", "whole"), "whole").where("id > first").select("id")
+    long = signed.where("whole IS NOT NULL")
+    copies = long.select("id").join(long.groupBy("whole").agg(F.min("id").alias("id")), "id", "left_anti")
     places = signed.join(copies, "id", "left_anti").select("id", F.explode("anchors").alias("anchor"))
     shared = _joined_back(places, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
 
@@ -90,7 +94,8 @@ def remove_repeats(
                 found = np.unique(found).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), i)), pa.array(found)], names=["id", "window"])
 
-    windows = docs.join(shared, "id").select("id", "text", "shared").mapInArrow(hash_windows, "id long, window long").checkpoint()
+    windows = docs.join(shared.hint("merge"), "id").select("id", "text", "shared").mapInArrow(hash_windows, "id long, window long")
+    windows = written(windows, "windows")
     repeated = _joined_back(windows, "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("repeated"))
 
     handed = [f for f in carrying.schema.fields if f.name != "text"]
@@ -117,5 +122,5 @@ def remove_repeats(
 
     marked = repeated.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     result = StructType([*handed, *StructType.fromDDL("n_words long, n_removed long, rest string").fields])
-    found = carrying.join(marked, "id", "left").mapInArrow(cut, result)
+    found = carrying.join(marked.hint("merge"), "id", "left").mapInArrow(cut, result)
     return found.withColumnsRenamed({"id": key} | ({} if carry is None else {"carried": carry}))
