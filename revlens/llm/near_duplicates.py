@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.texts import Reused, window_hashes, with_results, word_hashes
+from revlens.llm.work_folder import written
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -141,15 +142,14 @@ def forest_candidates(signed: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "id", "signature", "sketch", "sketch_2"
     ).select("tree", F.expr(f"substring(signature, 1 + tree * {size}, {size})").alias("prefix"), "id", "sketch", "sketch_2")
     ordered = rows.repartitionByRange("tree", "prefix", "id").sortWithinPartitions("tree", "prefix", "id")
-    found = ordered.mapInArrow(
-        _walk, "a long, b long, region long, sketch long, sketch_2 long, step long"
-    ).checkpoint()
+    found = ordered.mapInArrow(_walk, "a long, b long, region long, sketch long, sketch_2 long, step long")
+    found = written(found, "regions")
     centres = found.where("a IS NULL").groupBy("region").agg(
         F.max(F.struct("step", -F.col("b"), "b", F.col("sketch").alias("x"), F.col("sketch_2").alias("y"))).alias("centre")
     ).select("region", "centre.*")
     equal = SKETCH_BITS - F.bit_count(F.col("sketch").bitwiseXOR(F.col("x"))) - F.bit_count(F.col("sketch_2").bitwiseXOR(F.col("y")))
     to_centres = found.where("b IS NULL").select("region", "a", "sketch", "sketch_2").join(
-        centres.select("region", "b", "x", "y"), "region"
+        centres.select("region", "b", "x", "y").hint("rebalance"), "region"
     ).where((F.col("a") != F.col("b")) & (equal >= LEAST_EQUAL_BITS))
     pairs = found.where("region IS NULL").select("a", "b", "step").unionByName(
         to_centres.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(1).cast("long").alias("step"))
@@ -159,7 +159,7 @@ def forest_candidates(signed: DataFrame) -> DataFrame:
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (``a``, ``b``) whose shingles are similar enough; ``texts`` has ``id`` and ``text``."""
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b").select("a", "b", "text_a", "text_b")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = Reused(shingles, 64)
@@ -183,17 +183,16 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     no shingles and are linked with nothing. Keys are distinct integers.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = sign_documents(docs, "id", "text").checkpoint()
+    signed = written(sign_documents(docs, "id", "text"), "signatures")
     # Equal sets have one representative from here on.
     sets = signed.where("n_shingles > 0").groupBy("content").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"),
         F.first("sketch_2").alias("sketch_2"),
     )
-    pairs = forest_candidates(sets).checkpoint()
+    pairs = written(forest_candidates(sets), "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(members, "id", "left_semi").checkpoint()
-    links = confirm(pairs.where(F.col("step") == 1), texts).checkpoint()
-    found = connected_components(links)
+    texts = written(docs.join(members.hint("merge"), "id", "left_semi"), "candidates")
+    found = connected_components(confirm(pairs.where(F.col("step") == 1), texts))
     open_pairs = (
         pairs.where(F.col("step") == 2)
         .join(found.toDF("a", "of_a"), "a", "left").join(found.toDF("b", "of_b"), "b", "left")
@@ -203,7 +202,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = connected_components(found.toDF("a", "b").unionByName(more))
     groups = sets.select("content", "id").join(found, "id", "left").select(
         "content", F.coalesce("component", "id").alias("component")
-    )
+    ).hint("rebalance")  # so that Spark can split a set that many documents share
     component = F.coalesce("component", "id")
     return signed.select("id", "n_shingles", "content").join(groups, "content", "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
