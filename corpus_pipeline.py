@@ -33,7 +33,8 @@ def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return docs.join(group_near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = group_near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
