@@ -21,7 +21,8 @@ from .plans import calendar, churn, cohorts, dashboard, health, product, revenue
 from .sources import loading, quality
 from .sources.store import TableStore, shared_work_dir
 from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
-from .tables import read_table, read_tables
+from .sources.schema import apply_defaults as _apply_defaults
+from .tables import read_table, read_tables, table_path
 
 
 def _t(spark: SparkSession, path: str):
@@ -350,3 +351,8 @@ def daily_usage_stream(spark: SparkSession, path: str) -> DataFrame:
         spark, f"{path.rstrip('/')}/feature_usage*.parquet",
         f"{store.root}/totals", f"{store.root}/_checkpoint",
     )
+
+
+def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """Churn events as stored, with a refund of 0 only if the file has no refund column at all."""
+    return _apply_defaults(spark.read.parquet(table_path(path, "churn_events")), "churn_events")

@@ -21,13 +21,12 @@ def support_stats(tickets: DataFrame, since=None) -> DataFrame:
     """Per account: tickets, imputed CSAT total and mean, escalated share.
 
     Tickets submitted from ``since`` 00:00 on, no upper bound; an unrated
-    ticket counts as a neutral score.
+    ticket counts as a neutral score. Tickets without an account are a group
+    of their own.
     """
     start = _dt.datetime.combine(config.as_date(since or default_since()), _dt.time())
     t = distinct_tickets(
-        tickets.where(
-            (F.col("submitted_at") >= F.lit(start).cast("timestamp_ntz")) & F.col("account_id").isNotNull()
-        ),
+        tickets.where(F.col("submitted_at") >= F.lit(start).cast("timestamp_ntz")),
         "account_id", "satisfaction_score", "escalation_flag",
     )
     g = t.groupBy("account_id").agg(

@@ -1,6 +1,6 @@
 -- Per account since 2024-10-02 00:00: distinct tickets, imputed CSAT, escalated share.
 WITH t AS (SELECT DISTINCT * FROM support_tickets
-           WHERE submitted_at >= TIMESTAMP '2024-10-02 00:00:00' AND account_id IS NOT NULL),
+           WHERE submitted_at >= TIMESTAMP '2024-10-02 00:00:00'),
 g AS (SELECT account_id, COUNT(*) AS n, SUM(COALESCE(satisfaction_score, 3)) AS c,
              COUNT(*) FILTER (WHERE escalation_flag) AS x
       FROM t GROUP BY account_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
@@ -13,8 +13,22 @@ from ..functions.predicates import is_paid
 from ..tables import distinct_usage
 
 
-def _per_subscription(usage: DataFrame, keys: list[str], since=None) -> DataFrame:
-    """Usage totals per (subscription, keys) with each usage_id once.
+# Totals that each usage column gives; a distinct can't be pruned, so callers
+# name the columns they need before it.
+def _totals() -> dict[str, list[Column]]:
+    return {
+        "usage_count": [F.sum("usage_count").alias("total_usage")],
+        "usage_duration_secs": [
+            F.sum("usage_duration_secs").alias("total_duration_secs"),
+            F.count("usage_duration_secs").alias("duration_records"),
+        ],
+        "error_count": [F.sum("error_count").alias("total_errors"), F.count("error_count").alias("error_records")],
+        "is_beta_feature": [F.count_if(F.col("is_beta_feature") == F.lit(True)).alias("beta_events")],
+    }
+
+
+def usage_per_subscription(usage: DataFrame, keys: list[str], measures: list[str], since=None) -> DataFrame:
+    """Records and totals of ``measures`` per (subscription, keys) with each usage_id once.
 
     Filter first (pushed into the scan), then dedup on usage_id, then reduce
     to one row per subscription and key before any join: the join to
@@ -23,18 +37,10 @@ def _per_subscription(usage: DataFrame, keys: list[str], since=None) -> DataFram
     """
     if since is not None:
         usage = usage.where(F.col("usage_date") >= F.lit(config.as_date(since)))
-    u = distinct_usage(
-        usage, "subscription_id", *keys, "usage_count", "usage_duration_secs",
-        "error_count", "is_beta_feature",
-    )
+    totals = _totals()
+    u = distinct_usage(usage, "subscription_id", *keys, *measures)
     return u.groupBy("subscription_id", *keys).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("usage_count").alias("total_usage"),
-        F.sum("usage_duration_secs").alias("total_duration_secs"),
-        F.count("usage_duration_secs").alias("duration_records"),
-        F.sum("error_count").alias("total_errors"),
-        F.count("error_count").alias("error_records"),
-        F.count_if(F.col("is_beta_feature") == F.lit(True)).alias("beta_events"),
+        F.count(F.lit(1)).alias("records"), *(total for m in measures for total in totals[m])
     )
 
 
@@ -46,7 +52,7 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     """
     if since is None:
         since = config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
-    per_sub = _per_subscription(usage, [], since)
+    per_sub = usage_per_subscription(usage, [], ["usage_count", "error_count"], since)
     g = (
         per_sub.join(subs.select("subscription_id", "account_id"), "subscription_id")
         .where(F.col("account_id").isNotNull())
@@ -70,7 +76,7 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
 
 def feature_totals(usage: DataFrame, subs: DataFrame) -> DataFrame:
     """Adoption totals per (feature, subscription tier) over paid subscriptions."""
-    per_sub = _per_subscription(usage, ["feature_name"])
+    per_sub = usage_per_subscription(usage, ["feature_name"], list(_totals()))
     paid = subs.where(is_paid()).select("subscription_id", "plan_tier")
     g = per_sub.join(paid, "subscription_id").groupBy("feature_name", "plan_tier").agg(
         F.sum("records").alias("event_count"),

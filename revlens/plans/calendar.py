@@ -22,17 +22,18 @@ def date_dimension(t: Tables) -> DataFrame:
     """Gap-free daily calendar spanning every business date in the tables.
 
     The range runs from the earliest to the latest of signup, subscription
-    start, usage, ticket submission and churn dates; each day carries its
+    start and end, usage, ticket submission and closing, and churn dates; each day carries its
     month, quarter, year, ISO weekday and month-end flag. The bounds come
     from one-row aggregates, so only the day series itself (one row per day)
     is generated.
     """
     bounds = [
         t.accounts.agg(F.min("signup_date").alias("lo"), F.max("signup_date").alias("hi")),
-        t.subscriptions.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi")),
+        t.subscriptions.agg(F.min(F.least("start_date", "end_date")).alias("lo"),
+                            F.max(F.greatest("start_date", "end_date")).alias("hi")),
         t.feature_usage.agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi")),
-        t.support_tickets.agg(F.min(F.to_date("submitted_at")).alias("lo"),
-                              F.max(F.to_date("submitted_at")).alias("hi")),
+        t.support_tickets.agg(F.min(F.to_date(F.least("submitted_at", "closed_at"))).alias("lo"),
+                              F.max(F.to_date(F.greatest("submitted_at", "closed_at"))).alias("hi")),
         t.churn_events.agg(F.min("churn_date").alias("lo"), F.max("churn_date").alias("hi")),
     ]
     span = bounds[0]

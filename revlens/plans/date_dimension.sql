@@ -3,6 +3,8 @@ WITH b AS (
     SELECT MIN(lo) AS lo, MAX(hi) AS hi FROM (
         SELECT MIN(signup_date) AS lo, MAX(signup_date) AS hi FROM accounts
         UNION ALL SELECT MIN(start_date), MAX(start_date) FROM subscriptions
+        UNION ALL SELECT MIN(end_date), MAX(end_date) FROM subscriptions
+        UNION ALL SELECT MIN(CAST(closed_at AS DATE)), MAX(CAST(closed_at AS DATE)) FROM support_tickets
         UNION ALL SELECT MIN(usage_date), MAX(usage_date) FROM feature_usage
         UNION ALL SELECT MIN(CAST(submitted_at AS DATE)), MAX(CAST(submitted_at AS DATE)) FROM support_tickets
         UNION ALL SELECT MIN(churn_date), MAX(churn_date) FROM churn_events)

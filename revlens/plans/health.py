@@ -279,9 +279,11 @@ def health_score_history(
         .withColumn("_churned", F.lit(True))
     )
     keys = ["account_id", "month_end"]
-    j = active.join(u_day, keys, "left").join(t_day, keys, "left").join(ch, keys, "left")
-    scored = score_components(j.withColumn("churned_within_lookback",
-                                           F.coalesce(F.col("_churned"), F.lit(False))),
+    # One row: up to which day churn is known. "No" needs the whole period to lie before it.
+    known = t.churn_events.agg(F.max("churn_date").alias("_known_until"))
+    j = active.join(u_day, keys, "left").join(t_day, keys, "left").join(ch, keys, "left").crossJoin(F.broadcast(known))
+    no_churn = F.when(F.date_add("month_end", lookback_days) <= F.col("_known_until"), F.lit(False))
+    scored = score_components(j.withColumn("churned_within_lookback", F.coalesce(F.col("_churned"), no_churn)),
                               ["month_end", "account_id", "mrr", "churned_within_lookback"], weights)
     return scored.select(
         F.trunc("month_end", "month").alias("month_start"),

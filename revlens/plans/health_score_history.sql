@@ -1,6 +1,7 @@
 -- Monthly health score (2023-01..2024-12) of accounts present in accounts
 -- with MRR at the month end E: usage dated in [E-90, E], tickets submitted
--- on those days, plus whether the account churned in (E, E+90].
+-- on those days, plus whether the account churned in (E, E+90]:
+-- NULL if it didn't so far and churn isn't known to the end of those days.
 WITH months AS (
     SELECT CAST(m AS DATE) AS month_start, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS me
     FROM generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) AS g(m)
@@ -30,7 +31,9 @@ WITH months AS (
     FROM months mo JOIN churn_events c
       ON c.churn_date > mo.me AND c.churn_date <= CAST(mo.me + INTERVAL 90 DAY AS DATE)
 ), v AS (
-    SELECT a.month_start, a.account_id, a.mrr, ch.account_id IS NOT NULL AS churned,
+    SELECT a.month_start, a.account_id, a.mrr, CASE WHEN ch.account_id IS NOT NULL THEN true
+                WHEN CAST(a.me + INTERVAL 90 DAY AS DATE) <= (SELECT MAX(churn_date) FROM churn_events) THEN false
+           END AS churned,
            CAST(LEAST(COALESCE(u.U, 0), 100) AS HUGEINT) AS us,
            CAST(CASE WHEN COALESCE(u.r, 0) > 0 THEN u.err ELSE 0 END AS HUGEINT) AS e,
            CAST(CASE WHEN COALESCE(u.r, 0) > 0 THEN u.r ELSE 1 END AS HUGEINT) AS rr,

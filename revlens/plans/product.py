@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.predicates import month_start
-from ..operators.usage import _per_subscription, feature_totals
+from ..operators.usage import feature_totals, usage_per_subscription
 from ..tables import Tables
 
 
@@ -50,7 +50,9 @@ def feature_usage_monthly(t: Tables) -> DataFrame:
     rows rather than with a per-group set.
     """
     u = t.feature_usage.withColumn("month_start", month_start("usage_date"))
-    per_sub = _per_subscription(u, ["month_start", "feature_name"])
+    per_sub = usage_per_subscription(
+        u, ["month_start", "feature_name"], ["usage_count", "usage_duration_secs", "error_count"]
+    )
     j = per_sub.join(t.subscriptions.select("subscription_id", "account_id"), "subscription_id")
     per_acc = j.groupBy("month_start", "feature_name", "account_id").agg(
         F.sum("records").alias("records"),
@@ -75,7 +77,7 @@ def feature_reach_approx(t: Tables, since=None, rsd: float = 0.01) -> DataFrame:
     matter how many accounts use it.
     """
     start = config.as_date(since) if since else config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
-    per_sub = _per_subscription(t.feature_usage, ["feature_name"], start)
+    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], [], start)
     j = per_sub.join(t.subscriptions.select("subscription_id", "account_id"), "subscription_id")
     return j.groupBy("feature_name").agg(
         F.sum("records").cast("bigint").alias("records"),

@@ -11,16 +11,6 @@ from ..functions.numeric import pct, round_ratio
 from ..functions.predicates import breached, sla_hours
 from ..tables import Tables, distinct_tickets
 
-_TICKET_COLS = (
-    "priority", "resolution_time_hours", "first_response_time_minutes",
-    "satisfaction_score", "escalation_flag", "closed_at", "submitted_at",
-)
-
-
-def _tickets(t: Tables) -> DataFrame:
-    return distinct_tickets(t.support_tickets, *_TICKET_COLS)
-
-
 def median_bounds(counts: DataFrame, key: str, value: str, cnt: str) -> DataFrame:
     """The two middle values per ``key`` from value counts.
 
@@ -62,7 +52,10 @@ def _priority_order(c: Column) -> Column:
 def support_sla(t: Tables, thresholds: dict | None = None) -> DataFrame:
     """Per priority: volume, mean and median resolution, first response,
     imputed CSAT, escalation rate, SLA breaches and open tickets."""
-    tk = _tickets(t)
+    tk = distinct_tickets(
+        t.support_tickets, "priority", "resolution_time_hours", "first_response_time_minutes",
+        "satisfaction_score", "escalation_flag", "closed_at",
+    )
     hours = sla_hours("priority", thresholds)
     res = F.col("resolution_time_hours")
     # One row per (priority, resolution hours) carrying every per-ticket
@@ -141,7 +134,9 @@ def support_kpis(t: Tables) -> DataFrame:
 def ticket_volume_monthly(t: Tables, thresholds: dict | None = None) -> DataFrame:
     """Tickets per submission month and priority, with breaches, escalations
     and open tickets."""
-    tk = _tickets(t)
+    tk = distinct_tickets(
+        t.support_tickets, "priority", "resolution_time_hours", "escalation_flag", "closed_at", "submitted_at"
+    )
     hours = sla_hours("priority", thresholds)
     return tk.groupBy(
         F.trunc(F.to_date("submitted_at"), "month").alias("month_start"), "priority"

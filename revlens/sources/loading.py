@@ -70,7 +70,7 @@ def validated_load(t: Tables, store: TableStore) -> DataFrame:
 
 
 def publish_tables(t: Tables, store: TableStore) -> DataFrame:
-    """Write each table once, exact repeats removed, and expose it to SQL.
+    """Write each table once, exact repeats removed, as ``revlens.<table>`` in the catalog.
 
     A table already committed in the store is left as it is and its
     recorded row count is reported, so a rerun changes nothing; a run
@@ -88,6 +88,7 @@ def publish_tables(t: Tables, store: TableStore) -> DataFrame:
             n = store.count_written(path)
             entries.append((table, path, n))
         spark.read.parquet(path).createOrReplaceTempView(table)
+        store.register(table, path)
         out.append((table, int(n)))
     if entries:
         store.commit(run_id, entries)
@@ -172,4 +173,7 @@ def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """An exported file as it was written: quoted empty fields are empty texts, bare ones NULL."""
+    # No field holds a NUL character, so no text is taken for NULL.
+    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -155,5 +155,8 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     cols = []
     for name, typ, _, _ in COLUMNS[table]:
         src = by_lower.get(name.lower())
-        cols.append((F.col(src) if src else F.lit(None)).cast(typ).alias(name))
+        col = F.col(src) if src else F.lit(None)
+        # Text that the type can't hold becomes NULL, for the checks to find.
+        parse = src is not None and isinstance(df.schema[src].dataType, StringType)
+        cols.append((col.try_cast(typ) if parse else col.cast(typ)).alias(name))
     return df.select(*cols)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+DATABASE = "revlens"
+
 MANIFEST_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("path", StringType()),
@@ -63,7 +65,9 @@ class TableStore:
     def manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self) -> dict[str, tuple[str, int]]:
@@ -74,6 +78,13 @@ class TableStore:
         latest = m.groupBy("table_name").agg(F.max(F.struct("run_id", "path", "row_count")).alias("v"))
         return {r["table_name"]: (r["v"]["path"], r["v"]["row_count"]) for r in latest.collect()}
 
+    def register(self, name: str, path: str) -> None:
+        """Point the catalog's ``revlens.<name>`` at a committed folder, for every session that shares the catalog."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        # An external table: dropping its entry leaves the files.
+        self.spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")
+        self.spark.catalog.createTable(f"{DATABASE}.{name}", path=path, source="parquet")
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         cur = self.current()
         if name not in cur:
@@ -87,7 +98,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     Jobs keep their outputs, progress and lineage cuts there; a node-local
     temporary folder would not survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
