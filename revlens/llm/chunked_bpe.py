@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from revlens.llm.texts import Reused, with_results
 
-KEPT_WORDS = 300_000  # takes up to 160 MB in each task
-KEPT_CHUNKS = 20_000  # takes up to 40 MB in each task
+KEPT_WORDS = 200_000  # takes up to 110 MB in each task
+KEPT_CHUNKS = 8_000  # takes up to 30 MB in each task
 CHUNK_BYTES = 512  # mean length of a chunk, a power of 2
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.texts import Reused, window_hashes, with_results, word_hashes
+from revlens.llm.texts import Reused, in_parts, window_hashes, with_results, word_hashes
 from revlens.llm.work_folder import written
 
 SHINGLE_WORDS = 5
@@ -163,7 +163,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = Reused(shingles, 64)
-        for batch in batches:
+        for batch in in_parts(batches):
             keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 x, y = sets[x], sets[y]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from revlens.llm.texts import spaced_words, window_hashes, with_results, word_hashes
+from revlens.llm.texts import in_parts, spaced_words, window_hashes, with_results, word_hashes
 from revlens.llm.work_folder import written
 
 WINDOW_WORDS = 50
@@ -87,12 +87,15 @@ def remove_repeats(
     shared = _joined_back(places, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, t, sought in zip(*(c.to_pylist() for c in batch.columns)):
+        for batch in in_parts(batches):
+            parts = []
+            for t, sought in zip(batch["text"].to_pylist(), batch["shared"]):
                 hashes = _hashes(t)[1]
-                found = window_hashes(hashes, window)[np.isin(anchors(hashes, window).view(np.int64), sought)]
-                found = np.unique(found).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), i)), pa.array(found)], names=["id", "window"])
+                found = window_hashes(hashes, window)[np.isin(anchors(hashes, window).view(np.int64), sought.values.to_numpy())]
+                parts.append(np.unique(found).view(np.int64))
+            if parts:
+                ids = np.repeat(batch["id"].to_numpy(), [len(p) for p in parts])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(parts))], names=["id", "window"])
 
     windows = docs.join(shared.hint("merge"), "id").select("id", "text", "shared").mapInArrow(hash_windows, "id long, window long")
     windows = written(windows, "windows")
@@ -101,13 +104,13 @@ def remove_repeats(
     handed = [f for f in carrying.schema.fields if f.name != "text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             counts, removed, rest = [], [], []
-            for t, sought, copy in zip(*(batch[name].to_pylist() for name in ("text", "repeated", "copy"))):
+            for t, sought, copy in zip(batch["text"].to_pylist(), batch["repeated"], batch["copy"].to_pylist()):
                 words = spaced_words(t or "")
                 stay = np.full(len(words), not copy)
-                if sought:
-                    begins = np.isin(window_hashes(_hashes(t)[1], window).view(np.int64), sought)
+                if sought.is_valid:
+                    begins = np.isin(window_hashes(_hashes(t)[1], window).view(np.int64), sought.values.to_numpy())
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[: len(begins)] += begins
                     edges[window : window + len(begins)] -= begins

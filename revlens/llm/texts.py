@@ -28,13 +28,20 @@ LETTERS_AND_DIGITS = bytes(
     ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256)
 )
 
-#: Texts given to a function together.
-TEXTS_AT_ONCE = 64
+#: Texts that a task turns into Python objects together.
+TEXTS_AT_ONCE = 128
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task's memory doesn't follow the session's batch size."""
+    for batch in batches:
+        for i in range(0, max(1, batch.num_rows), TEXTS_AT_ONCE):
+            yield batch.slice(i, TEXTS_AT_ONCE)
+
+
 def with_results(
     table: DataFrame, keep: list[str], text: str, results: dict[str, str], start: Callable[[], Callable]
 ) -> DataFrame:
@@ -47,9 +54,8 @@ def with_results(
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            rows = [row for i in range(0, len(texts), TEXTS_AT_ONCE) for row in work(texts[i : i + TEXTS_AT_ONCE])]
+        for batch in in_parts(batches):
+            rows = work([t or "" for t in batch.column(len(keep)).to_pylist()])
             columns = list(zip(*rows)) if rows else [()] * len(results)
             arrays = [pa.array(c, ARROW_TYPES[kind]) for c, kind in zip(columns, results.values())]
             yield pa.RecordBatch.from_arrays(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from revlens.llm.texts import Reused, with_results
 
 SPACE = "▁"  # stands for a space in pieces
-KEPT_WORDS = 400_000  # takes up to 150 MB in each task
+KEPT_WORDS = 300_000  # takes up to 110 MB in each task
 
 
 class PrefixCounter:
