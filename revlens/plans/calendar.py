@@ -1,23 +1,13 @@
-"""Calendars: the month series used by the monthly reports and a daily date
-dimension for BI models."""
+"""A daily date dimension for BI models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import config
 from ..tables import Tables
 
 
-def month_calendar(spark: SparkSession, first_month, last_month) -> DataFrame:
-    """First day of every month from ``first_month`` to ``last_month``."""
-    lo, hi = config.as_month(first_month), config.as_month(last_month)
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("interval 1 month"))).alias("month_start")
-    )
-
-
 def date_dimension(t: Tables) -> DataFrame:
     """Gap-free daily calendar spanning every business date in the tables.
 
