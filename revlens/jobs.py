@@ -17,9 +17,9 @@ from .operators import churn as churn_ops
 from .operators import subscriptions as sub_ops
 from .operators import support as support_ops
 from .operators import usage as usage_ops
-from .plans import calendar, churn, cohorts, dashboard, health, product, revenue, support
+from .plans import calendar, churn, cohorts, dashboard, feedback, health, lifecycle, prediction, product, revenue, segments, support
 from .sources import loading, quality
-from .sources.store import TableStore, shared_work_dir
+from .sources.store import TableStore, new_run_id, shared_work_dir
 from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
 from .sources.schema import apply_defaults as _apply_defaults
 from .tables import read_table, read_tables, table_path
@@ -71,6 +71,14 @@ def kpi_cards(spark: SparkSession, path: str) -> DataFrame:
     return revenue.kpi_cards(_t(spark, path))
 
 
+def monthly_kpis_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.monthly_kpis_by_segment(_t(spark, path))
+
+
+def segment_cube(spark: SparkSession, path: str) -> DataFrame:
+    return segments.segment_cube(_t(spark, path))
+
+
 def mrr_growth_by_tier(spark: SparkSession, path: str) -> DataFrame:
     return revenue.mrr_growth_by_tier(_t(spark, path))
 
@@ -126,6 +134,14 @@ def plan_movements(spark: SparkSession, path: str) -> DataFrame:
     return sub_ops.plan_movements(t.subscriptions, t.accounts)
 
 
+def subscription_survival(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.subscription_survival(_t(spark, path))
+
+
+def renewals_at_risk(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.renewals_at_risk(_t(spark, path))
+
+
 # Cohorts ---------------------------------------------------------------------
 
 def cohort_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -235,6 +251,10 @@ def churn_detail(spark: SparkSession, path: str) -> DataFrame:
     return churn_ops.churn_detail(t.churn_events, t.accounts)
 
 
+def churn_feedback_terms(spark: SparkSession, path: str) -> DataFrame:
+    return feedback.churn_feedback_terms(_t(spark, path))
+
+
 def churn_deep_dive(spark: SparkSession, path: str) -> DataFrame:
     return churn.churn_deep_dive(_t(spark, path))
 
@@ -344,6 +364,23 @@ def export_risk_register(spark: SparkSession, path: str) -> DataFrame:
     return loading.read_exported_csv(spark, out, loading.REGISTER_SCHEMA)
 
 
+def churn_prediction(spark: SparkSession, path: str) -> DataFrame:
+    """Learn which accounts churn, keep the model and its ranking quality, and score every active account."""
+    return prediction.churn_prediction(_t(spark, path), _store(spark, "churn_prediction", path))
+
+
+def upgrade_to_churn(spark: SparkSession, path: str) -> DataFrame:
+    """Follow each upgrade for 90 days, and write a summary of the outcomes per tier beside it."""
+    store, run_id = _store(spark, "upgrades", path), new_run_id()
+    followed_path = store.write("upgrade_to_churn", lifecycle.upgrade_to_churn(_t(spark, path)), run_id)
+    followed = spark.read.parquet(followed_path)
+    summary = store.write("upgrade_outcomes", lifecycle.upgrade_outcomes(followed), run_id)
+    store.commit(run_id, [
+        ("upgrade_to_churn", followed_path, followed.count()), ("upgrade_outcomes", summary, store.count_written(summary))
+    ])
+    return followed
+
+
 def daily_usage_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream every usage file under ``path`` into daily totals per feature."""
     store = _store(spark, "usage_stream", path)

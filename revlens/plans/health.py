@@ -149,6 +149,16 @@ def estimated_ltv(mrr: Column, tier: Column, margin=config.GROSS_MARGIN,
     return round_ratio(mrr * dec(margin), churn.cast("decimal(10,4)"), 2, 24)
 
 
+def scored_accounts(
+    t: Tables, as_of=config.REPORT_DATE, lookback_days: int = config.LOOKBACK_DAYS, weights=config.HEALTH_WEIGHTS
+) -> DataFrame:
+    """Each known active account with its top tier, MRR and health score."""
+    active = collapse_subscriptions(t.subscriptions, as_of).join(
+        t.accounts.select("account_id", "account_name"), "account_id"
+    )
+    return _with_scores(active, t, _since(as_of, lookback_days), weights)
+
+
 def customer_risk_register(
     t: Tables,
     as_of=config.REPORT_DATE,
@@ -159,10 +169,7 @@ def customer_risk_register(
 ) -> DataFrame:
     """One row per active account: top tier, score, band, MRR at stake,
     lifetime value and last churn reason; worst score first."""
-    active = collapse_subscriptions(t.subscriptions, as_of).join(
-        t.accounts.select("account_id", "account_name"), "account_id"
-    )
-    scored = _with_scores(active, t, _since(as_of, lookback_days), weights)
+    scored = scored_accounts(t, as_of, lookback_days, weights)
     last = latest_churn(t.churn_events).select(
         "account_id", F.col("reason_code").alias("last_churn_reason")
     )

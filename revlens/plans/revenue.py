@@ -229,15 +229,15 @@ def monthly_kpis(t: Tables, first_month=config.FIRST_MONTH, last_month=config.LA
     )
 
 
-def _with_previous(k: DataFrame) -> DataFrame:
+def _with_previous(k: DataFrame, *segment: str) -> DataFrame:
     """Each month with the previous month's KPIs (NULL for the first month).
 
-    ``k`` holds one row per month of a gap-free range, so the previous month
-    is the previous row; taking it with ``lag`` computes ``k`` once instead
-    of joining it to a second copy of itself. The window sees one row per
-    month of the range, never facts.
+    ``k`` holds one row per month of a gap-free range (for each ``segment``),
+    so the previous month is the previous row; taking it with ``lag`` computes
+    ``k`` once instead of joining it to a second copy of itself. The window
+    sees one row per month of the range, never facts.
     """
-    w = Window.orderBy("month_start")
+    w = Window.partitionBy(*segment).orderBy("month_start")
     is_prev = F.lag("month_start").over(w) == F.add_months("month_start", -1)
     return k.select(
         "*",
@@ -293,6 +293,46 @@ def kpi_mom_changes(t: Tables, first_month=config.FIRST_MONTH, last_month=config
     )
 
 
+def monthly_kpis_by_segment(
+    t: Tables, segment=("industry", "plan_tier"), first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH
+) -> DataFrame:
+    """The monthly KPIs and their changes for each combination of account attributes.
+
+    Subscriptions and churn events are reduced to one row per account before
+    they meet accounts. An account then adds one value per month to its
+    segment inside the partial aggregation, which also fills months without
+    any revenue.
+    """
+    months = config.month_span(first_month, last_month)
+    lo, hi = months[0], config.month_end(months[-1])
+    churned = (
+        t.churn_events.where((F.col("churn_date") >= F.lit(lo)) & (F.col("churn_date") <= F.lit(hi)))
+        .groupBy("account_id").agg(F.collect_set(month_start("churn_date")).alias("churn_months"))
+    )
+    per_month = (
+        t.accounts.select("account_id", *segment)
+        .join(month_end_mrr(_with_account(t), ["account_id"], months), "account_id", "left")
+        .join(churned, "account_id", "left")
+        .select(*segment, "mrr", "churn_months", F.posexplode(F.array(*map(F.lit, months))).alias("i", "month_start"))
+        .select(*segment, "month_start", F.get("mrr", F.col("i")).alias("mrr"),
+                F.array_contains("churn_months", F.col("month_start")).alias("churned"))
+    )
+    k = per_month.groupBy("month_start", *segment).agg(
+        F.coalesce(money(F.sum("mrr")), zero_money()).alias("mrr"),
+        F.count_if(F.col("mrr") > 0).alias("active_accounts"),
+        F.count_if("churned").alias("churned_accounts"),
+    )
+    mrr_change = _change(F.col("mrr_num"), F.col("mrr_den"))
+    return _changes(_with_previous(k, *segment)).select(
+        "month_start", *segment, "mrr", money(F.col("mrr") * F.lit(12)).alias("arr"), "active_accounts",
+        round_ratio("mrr", "active_accounts", 6, 26).alias("arpu"), "churned_accounts",
+        mrr_change.alias("mrr_change"), mrr_change.alias("arr_change"),
+        _change(F.col("arpu_num"), F.col("arpu_den")).alias("arpu_change"),
+        F.col("accounts_diff").alias("accounts_change"),
+        _change(F.col("churn_num"), F.col("churn_den")).alias("churn_change"),
+    )
+
+
 def _abs_pct_text(num: Column, den: Column) -> Column:
     """|100·num/den| with one decimal, as text without separators."""
     v = F.coalesce(round_ratio(F.abs(num) * F.lit(100), F.abs(den), 1, 20),

@@ -4,28 +4,94 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, NumericType, StringType, StructField, StructType
 
 from ..tables import Tables
 from .quality import bad_row_flags
-from .schema import PRIMARY_KEY, TABLES, apply_defaults, conform_schema
+from .schema import COLUMNS, PRIMARY_KEY, TABLES, conform_schema
 from .store import TableStore, new_run_id
 
 RULES = ["rule_not_null", "rule_primary_key", "rule_foreign_key", "rule_length"]
 
+# Spark's CSV writer trims surrounding spaces unless told not to; names such
+# as "  Acme " must survive the round trip unchanged.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# No field holds a NUL character, so no text is taken for NULL.
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0"}
+
+
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every field of a comma-separated export with a header, as text.
+
+    An empty field is NULL and a quoted empty one is empty text. Doubled quotes
+    inside quoted fields are unescaped and quoted line breaks are kept.
+    """
+    return spark.read.options(**READ_OPTIONS, inferSchema=False).option("multiLine", multiline).csv(path)
+
 
 def load_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read a comma-separated export with a header into the declared schema.
 
     Every field is read as text first and then cast, so a value the type
     cannot hold becomes NULL and is caught by the checks instead of failing
-    the whole read. Doubled quotes inside quoted fields are unescaped and
-    quoted line breaks are kept.
+    the whole read.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multiline)
-    return conform_schema(apply_defaults(raw, table), table)
+    return conform_schema(read_csv_text(spark, path, multiline), table)
+
+
+def _misfits(raw: DataFrame, table: str) -> dict[str, tuple[Column, Column]]:
+    """Per column: whether its text is no value of the declared type, and whether it is a number too large for it."""
+    present, found = set(raw.columns), {}
+    for name, kind, _, _ in COLUMNS[table]:
+        text = F.col(name) if name in present else F.lit(None).cast("string")
+        lost = text.isNotNull() & text.try_cast(kind).isNull()
+        digits = r"^\s*[+-]?\d+(\.\d+)?\s*$" if isinstance(kind, DecimalType) else r"^\s*[+-]?\d+\s*$"
+        number = text.rlike(digits) if isinstance(kind, NumericType) else F.lit(False)
+        found[name] = lost & ~number, lost & number
+    return found
+
+
+def load_csv_exports(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load ``<folder>/<table>.csv`` of all tables, parents first, and report what doesn't fit per column.
+
+    A table is written only if each of its fields holds a value of the
+    declared type. Every other field goes to ``bad_values`` with its table, the
+    row's key, the column and the original text. Nothing is compared with
+    other tables here; see :func:`validated_load`.
+    """
+    run_id, entries, report, bad_rows = new_run_id(), [], [], []
+    for table in TABLES:
+        raw = read_csv_text(spark, f"{folder.rstrip('/')}/{table}.csv")
+        misfits = _misfits(raw, table)
+        counts = raw.agg(*(
+            F.struct(F.count(name) if name in raw.columns else F.lit(0), F.count_if(wrong), F.count_if(large)).alias(name)
+            for name, (wrong, large) in misfits.items()
+        )).first()
+        bad = [name for name in misfits if counts[name][1] or counts[name][2]]
+        report += [(table, name, *counts[name], not bad) for name in misfits]
+        if bad:
+            fields = [
+                F.when(misfits[name][0] | misfits[name][1], F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+                for name in bad
+            ]
+            bad_rows.append(raw.select(
+                F.lit(table).alias("table_name"), F.col(PRIMARY_KEY[table]).alias("row_key"), F.inline(F.array_compact(F.array(*fields)))
+            ))
+        else:
+            path = store.write(table, conform_schema(raw, table), run_id)
+            entries.append((table, path, store.count_written(path)))
+    if bad_rows:
+        path = store.write("bad_values", reduce(DataFrame.unionByName, bad_rows), run_id)
+        entries.append(("bad_values", path, store.count_written(path)))
+    store.commit(run_id, entries)
+    return spark.createDataFrame(
+        report, "table_name string, column_name string, values_read bigint, unparsable bigint, out_of_range bigint, loaded boolean"
+    )
 
 
 def validated_load(t: Tables, store: TableStore) -> DataFrame:
@@ -37,36 +103,21 @@ def validated_load(t: Tables, store: TableStore) -> DataFrame:
     driver; the checks themselves are distributed joins and aggregations.
     """
     flags = bad_row_flags(t)
-    counts = []
+    bad = reduce(lambda a, b: a | b, [F.col(r) for r in RULES])
+    run_id, entries, report, violations = new_run_id(), [], [], []
     for table in TABLES:
-        f = flags[table]
-        bad = reduce(lambda a, b: a | b, [F.col(r) for r in RULES])
-        counts.append(
-            f.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(bad).alias("bad_rows"),
-                *[F.count_if(F.col(r)).alias(r) for r in RULES],
-            ).select(F.lit(table).alias("table_name"), "*")
-        )
-    summary = reduce(lambda a, b: a.unionByName(b), counts).collect()
-    run_id = new_run_id()
-    entries = []
-    for row in summary:
-        if row["bad_rows"] == 0:
-            path = store.write(row["table_name"], t.get(row["table_name"]), run_id)
-            entries.append((row["table_name"], path, row["rows_read"]))
+        row = flags[table].agg(
+            F.count("*").alias("rows_read"), F.count_if(bad).alias("bad_rows"), *[F.count_if(r).alias(r) for r in RULES]
+        ).first()
+        report.append((table, row["rows_read"], row["bad_rows"], row["bad_rows"] == 0))
+        violations += [(table, rule.removeprefix("rule_"), row[rule]) for rule in RULES]
+        if not row["bad_rows"]:
+            entries.append((table, store.write(table, t.get(table), run_id), row["rows_read"]))
     spark = store.spark
-    violations = spark.createDataFrame(
-        [(r["table_name"], rule.removeprefix("rule_"), int(r[rule])) for r in summary for rule in RULES],
-        "table_name string, rule string, violating_rows bigint",
-    )
-    vpath = store.write("_violations", violations.coalesce(1), run_id)
-    entries.append(("_violations", vpath, len(summary) * len(RULES)))
+    summary = spark.createDataFrame(violations, "table_name string, rule string, violating_rows bigint")
+    entries.append(("_violations", store.write("_violations", summary.coalesce(1), run_id), len(violations)))
     store.commit(run_id, entries)
-    return spark.createDataFrame(
-        [(r["table_name"], int(r["rows_read"]), int(r["bad_rows"]), r["bad_rows"] == 0) for r in summary],
-        "table_name string, rows_read bigint, bad_rows bigint, loaded boolean",
-    )
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, bad_rows bigint, loaded boolean")
 
 
 def publish_tables(t: Tables, store: TableStore) -> DataFrame:
@@ -149,14 +200,6 @@ REGISTER_SCHEMA = StructType([
     StructField("last_churn_reason", StringType()),
 ])
 
-# Spark's CSV writer trims surrounding spaces unless told not to; names such
-# as "  Acme " must survive the round trip unchanged.
-CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
     """Write ``df`` as one comma-separated file with a header, in row order.
 
@@ -174,6 +217,4 @@ def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An exported file as it was written: quoted empty fields are empty texts, bare ones NULL."""
-    # No field holds a NUL character, so no text is taken for NULL.
-    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0", "multiLine": "true"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine="true").csv(path)
