@@ -56,7 +56,8 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, precision: int
     """
     n, d = col_of(num), col_of(den)
     ad = F.abs(F.nullif(d, F.lit(0)))
-    q = int_div(F.abs(n) * F.lit(2 * 10**scale) + ad, ad * F.lit(2))
+    # Decimal factors, so that a large sum of integers doesn't overflow a long.
+    q = int_div(F.abs(n) * dec(2 * 10**scale) + ad, ad * dec(2))
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     signed = (q * sign).cast(DecimalType(38, 0))
     scaled = signed * F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else signed
@@ -82,7 +83,7 @@ def try_round_ratio(num: Column | str, den: Column | str, scale: int, precision:
 
 def pct(num: Column | str, den: Column | str, scale: int, precision: int = 5) -> Column:
     """``100 · num / den`` rounded half away from zero."""
-    return round_ratio(col_of(num) * F.lit(100), den, scale, precision)
+    return round_ratio(col_of(num) * dec(100), den, scale, precision)
 
 
 def round_half_up(value: Column | str, scale: int, precision: int = 20) -> Column:

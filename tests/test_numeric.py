@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from revlens.functions.numeric import dec, round_ratio
+from revlens.functions.numeric import dec, pct, round_ratio
 
 
 def expected(n: Decimal, d: Decimal, k: int):
@@ -51,3 +51,9 @@ def test_ties_round_away_from_zero(spark):
 def test_narrow_literal_keeps_fraction_in_comparison(spark):
     df = spark.createDataFrame([(Decimal("70.37"),)], "s decimal(5,2)")
     assert df.select((F.col("s") <= dec("70")).alias("le")).first()["le"] is False
+
+
+def test_ratio_of_large_sums(spark):
+    df = spark.createDataFrame([(5 * 10**17, 10**9), (-(9 * 10**18), 10**12)], "n bigint, d bigint")
+    got = df.select(round_ratio("n", "d", 2), pct("n", "d", 1, 20)).collect()
+    assert [tuple(map(str, r)) for r in got] == [("500000000.00", "50000000000.0"), ("-9000000.00", "-900000000.0")]
