@@ -33,6 +33,15 @@ def edited_copies(count):
     return texts
 
 
+def test_copies_without_their_original_are_one_group(make_docs):
+    texts = edited_copies(600)[1:]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    want = grouped(links, range(len(texts)))
+    assert len(set(want.values())) < 60
+    assert {r["doc_id"]: r["component_id"] for r in group_near_duplicates(make_docs(texts)).collect()} == want
+
+
 def test_groups_match_brute_force(make_docs):
     texts = [None, "", " ", "One two", "one  TWO", "two one", "a b c d e", "a b c d e f", "a a a a a a a a", "a a a a a"]
     texts += [f"only here {i} " + " ".join(str(i * j) for j in range(30)) for i in range(40)] + edited_copies(60) + ["a b c d e"] * 20
