@@ -95,14 +95,15 @@ def nearest_vectors(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go
     to the smaller id. Vectors that are NULL, zero, or hold NULL or non-finite
-    components take no part, nor do those of a length other than the first
-    found. Blocks of vectors meet blocks of queries, so no task holds more
+    components take no part, nor do those of a length other than the commonest
+    in ``table`` (the smallest of equally common ones). Blocks of vectors meet blocks of queries, so no task holds more
     than a block of each.
     """
     rows, asked = usable_vectors(table, key, vector), usable_vectors(queries, key, vector)
     squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    size, count, longest = rows.agg(F.max(F.size("v")), F.count("*"), F.sqrt(F.max(squares))).first()
-    vector_blocks = max(LEAST_BLOCKS, math.ceil((count or 0) / BLOCK_VECTORS))
+    lengths = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("count"), F.sqrt(F.max(squares)))
+    size, count, longest = lengths.orderBy(F.desc("count"), "size").first() or (None, 0, None)
+    vector_blocks = max(LEAST_BLOCKS, math.ceil(count / BLOCK_VECTORS))
     query_blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -79,3 +79,10 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 20 * len(got)
     assert nearest_vectors(table.where("vec_id < 3"), table.where("vec_id = 0")).count() == 2
     assert nearest_vectors(table.where("false"), table).count() == 0
+
+
+def test_a_longer_vector_does_not_replace_the_others(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id = 1"), neighbours=2).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 4, 5.0), (2, 3, 4.0)]
