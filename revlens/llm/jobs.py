@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    cap_filters,
     chunked_bpe,
     collision_search,
     decontamination,
@@ -14,8 +15,10 @@ from revlens.llm import (
     near_duplicates,
     quality_crf,
     repeated_passages,
+    token_alignment,
     token_counts,
     url_filter,
+    whitening,
 )
 
 
@@ -87,3 +90,19 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("rest", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every vector, among those with its label."""
+    return cap_filters.group_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along its table's four main components, whitened; a deviation too large for a long is NULL."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
