@@ -17,7 +17,10 @@ from .operators import churn as churn_ops
 from .operators import subscriptions as sub_ops
 from .operators import support as support_ops
 from .operators import usage as usage_ops
-from .plans import calendar, churn, cohorts, dashboard, feedback, health, lifecycle, prediction, product, revenue, segments, support
+from .plans import (
+    calendar, churn, churn_paths as paths, cohorts, dashboard, feedback, health, lifecycle, lifetime, plan_in_force, prediction, product,
+    revenue, segments, support, usage_shifts,
+)
 from .sources import loading, quality
 from .sources.store import TableStore, new_run_id, shared_work_dir
 from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
@@ -214,8 +217,16 @@ def feature_reach_approx(spark: SparkSession, path: str) -> DataFrame:
     return product.feature_reach_approx(_t(spark, path))
 
 
+def feature_usage_shifts(spark: SparkSession, path: str) -> DataFrame:
+    return usage_shifts.feature_usage_shifts(_t(spark, path))
+
+
 # Support -----------------------------------------------------------------------
 
+def tickets_with_plan_in_force(spark: SparkSession, path: str) -> DataFrame:
+    return plan_in_force.tickets_with_plan_in_force(_t(spark, path))
+
+
 def sla_breach_flags(spark: SparkSession, path: str) -> DataFrame:
     return support_ops.sla_breach_flags(read_table(spark, path, "support_tickets"))
 
@@ -251,6 +262,10 @@ def churn_detail(spark: SparkSession, path: str) -> DataFrame:
     return churn_ops.churn_detail(t.churn_events, t.accounts)
 
 
+def churn_paths(spark: SparkSession, path: str) -> DataFrame:
+    return paths.churn_paths(_t(spark, path))
+
+
 def churn_feedback_terms(spark: SparkSession, path: str) -> DataFrame:
     return feedback.churn_feedback_terms(_t(spark, path))
 
@@ -369,6 +384,11 @@ def churn_prediction(spark: SparkSession, path: str) -> DataFrame:
     return prediction.churn_prediction(_t(spark, path), _store(spark, "churn_prediction", path))
 
 
+def learned_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    """Value every active subscription by how long such subscriptions last; keep the models, account totals and quality."""
+    return lifetime.learned_lifetime_value(_t(spark, path), _store(spark, "lifetime_value", path))
+
+
 def upgrade_to_churn(spark: SparkSession, path: str) -> DataFrame:
     """Follow each upgrade for 90 days, and write a summary of the outcomes per tier beside it."""
     store, run_id = _store(spark, "upgrades", path), new_run_id()
