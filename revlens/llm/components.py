@@ -53,9 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
             F.struct(F.col("low").alias("node"), F.col("high").alias("other")),
         )).alias("e")).select("e.node", "e.other")
-        least = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+        # Rebalanced, so that Spark can split a node with very many neighbours when it joins them.
+        least = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("low")).hint("rebalance")
         upper = ends.where("other > node").join(least, "node").select(F.col("other").alias("high"), "low").distinct()
-        least = upper.groupBy("high").agg(F.min("low").alias("least"))
+        least = upper.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
         lower = upper.join(least, "high").select(F.explode(F.array(
             F.struct(F.col("high"), F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
         )).alias("e")).select("e.high", "e.low")

@@ -42,8 +42,8 @@ LEAST_EQUAL_BITS = 94
 #: Documents of a region that elect a centre, and the depths at which regions do.
 CROWD = 4
 CENTRE_DEPTHS = (1, 2, 3)
-#: A crowd is compared in blocks, at least so many documents and at most so many shingles in each.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 64, 500_000
+#: Documents whose sketches, and shingles whose texts, are compared in one task; larger crowds are dealt into blocks.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 100_000, 2_000_000
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, SKETCH_BITS, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -185,13 +185,14 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _merged(of: np.ndarray, linked: Callable[[int], np.ndarray]) -> pa.Table:
     """Links (``a``, ``b``) between the groups ``of`` rows, where ``linked`` tells which rows one row is linked with.
 
-    Each pair of groups has one that isn't the largest, so its rows needn't ask.
+    Of two linked rows one asks, unless both are already joined with the
+    largest group. So a crowd with many links needs few questions.
     """
     groups, label, sizes = np.unique(of, return_inverse=True, return_counts=True)
-    first = label.copy()
-    for row in np.flatnonzero(first != sizes.argmax()):
-        if (label == label[0]).all():
-            break
+    first, home = label.copy(), np.flatnonzero(label == sizes.argmax())[0]
+    for row in range(len(label)):
+        if label[row] == label[home]:
+            continue
         joined = np.zeros(len(groups), bool)
         joined[label[linked(row)]] = True
         joined[label[row]] = True
@@ -214,9 +215,12 @@ def _share_shingles(rows: pa.Table) -> pa.Table:
     sets = [shingles(text.as_py()) for text in rows["text"]]
     sizes = np.array([len(s) for s in sets])
     begins = np.cumsum(sizes) - sizes
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    values, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.add.reduceat(uses[codes] > 1, begins, dtype=np.int64)
 
     def linked(row: int) -> np.ndarray:
+        if 100 * shared[row] < SIMILARITY_PERCENT * sizes[row]:  # too much that no other document has
+            return np.zeros(len(sizes), bool)
         own = np.zeros(len(values), bool)
         own[codes[begins[row] : begins[row] + sizes[row]]] = True
         common = np.add.reduceat(own[codes], begins, dtype=np.int64)
@@ -252,7 +256,7 @@ def link_crowds(docs: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame
         F.xxhash64("tree", F.expr(f"substring(signature, 1 + tree * {size}, 4)")).alias("region"), "id", "of", "sketch", "sketch_2"
     )
     several = F.min("of") < F.max("of")
-    parts = F.ceil(F.sqrt(F.count("*") / BLOCK_DOCUMENTS))
+    parts = F.ceil(F.count("*") / BLOCK_DOCUMENTS)
     regions = members.groupBy("region").agg(parts.alias("parts"), (several & (F.count("*") >= CROWD)).alias("open"))
     alike = connected_components(_in_blocks(members, "region", regions.where("open").drop("open"), _look_alike))
     crowds = alike.select(F.col("id").alias("of"), F.col("component").alias("crowd"))
@@ -260,9 +264,7 @@ def link_crowds(docs: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame
     members = written(grouped.select("id", "of", "n_shingles").join(crowds, "of"), "crowds")
     if members.isEmpty():
         return found.toDF("a", "b").limit(0)
-    parts = members.groupBy("crowd").agg(
-        F.greatest(parts, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts")
-    )
+    parts = members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     texts = docs.join(members.drop("n_shingles").hint("merge"), "id")
     return _in_blocks(texts, "crowd", parts, _share_shingles)
 
