@@ -18,12 +18,13 @@ from .operators import subscriptions as sub_ops
 from .operators import support as support_ops
 from .operators import usage as usage_ops
 from .plans import (
-    calendar, churn, churn_paths as paths, cohorts, dashboard, feedback, health, lifecycle, lifetime, plan_in_force, prediction, product,
-    revenue, segments, support, usage_shifts,
+    calendar, churn, churn_paths as paths, cohorts, dashboard, engagement, feature_sets, feedback, forecast, health, lifecycle, lifetime,
+    plan_in_force, prediction, product, revenue, segments, support, usage_shifts,
 )
 from .sources import loading, quality
 from .sources.store import TableStore, new_run_id, shared_work_dir
 from .streaming.usage_stream import daily_usage_stream as _daily_usage_stream
+from .streaming import ticket_errors
 from .sources.schema import apply_defaults as _apply_defaults
 from .tables import read_table, read_tables, table_path
 
@@ -221,6 +222,10 @@ def feature_usage_shifts(spark: SparkSession, path: str) -> DataFrame:
     return usage_shifts.feature_usage_shifts(_t(spark, path))
 
 
+def paying_but_quiet_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return engagement.paying_but_quiet_accounts(_t(spark, path))
+
+
 # Support -----------------------------------------------------------------------
 
 def tickets_with_plan_in_force(spark: SparkSession, path: str) -> DataFrame:
@@ -357,6 +362,11 @@ def refresh_dashboard_tables(spark: SparkSession, path: str) -> DataFrame:
     return dashboard.refresh_dashboard_tables(_t(spark, path), _store(spark, "dashboard", path))
 
 
+def publish_dashboard_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh every dashboard dataset and offer it to SQL users by name."""
+    return dashboard.publish_dashboard_tables(_t(spark, path), _store(spark, "published_dashboard", path))
+
+
 def validated_load(spark: SparkSession, path: str) -> DataFrame:
     """Check all declared rules and publish the tables that pass."""
     return loading.validated_load(_t(spark, path), _store(spark, "validated", path))
@@ -389,6 +399,21 @@ def learned_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
     return lifetime.learned_lifetime_value(_t(spark, path), _store(spark, "lifetime_value", path))
 
 
+def mrr_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast month-end MRR per tier, and keep the forecast's quality on months that are known."""
+    return forecast.mrr_forecast(_t(spark, path), _store(spark, "mrr_forecast", path))
+
+
+def rolling_active_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts active per feature in the days up to each day, from daily sketches that are kept."""
+    return engagement.rolling_active_accounts(_t(spark, path), _store(spark, "reach", path))
+
+
+def features_before_upgrade(spark: SparkSession, path: str) -> DataFrame:
+    """Features that accounts used together in a quarter, and how often an upgrade followed."""
+    return feature_sets.features_before_upgrade(_t(spark, path), _store(spark, "feature_sets", path))
+
+
 def upgrade_to_churn(spark: SparkSession, path: str) -> DataFrame:
     """Follow each upgrade for 90 days, and write a summary of the outcomes per tier beside it."""
     store, run_id = _store(spark, "upgrades", path), new_run_id()
@@ -410,6 +435,15 @@ def daily_usage_stream(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def tickets_after_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the usage and ticket files under ``path``, and list tickets that follow errors within a week."""
+    folder = path.rstrip("/")
+    return ticket_errors.tickets_after_errors(
+        read_table(spark, path, "subscriptions"), f"{folder}/feature_usage*.parquet", f"{folder}/support_tickets*.parquet",
+        _store(spark, "ticket_errors", path),
+    )
+
+
 def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
     """Churn events as stored, with a refund of 0 only if the file has no refund column at all."""
     return _apply_defaults(spark.read.parquet(table_path(path, "churn_events")), "churn_events")

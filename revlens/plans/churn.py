@@ -19,15 +19,18 @@ def _account_tiers(t: Tables) -> DataFrame:
     return t.accounts.select("account_id", "plan_tier")
 
 
-def churn_deep_dive(t: Tables) -> DataFrame:
+def churn_deep_dive(t: Tables, by=("plan_tier", "reason_code")) -> DataFrame:
     """Per account tier and reason: events, accounts, refunds, preceding plan
     changes and reactivations (rate per event).
 
+    ``by`` may name other columns of accounts, with or without ``reason_code``.
     Events are first reduced per (account, reason), so the join to accounts
     carries one row per account and reason however many events an account
     has; a hot account cannot skew it.
     """
-    per_acc = t.churn_events.groupBy("account_id", "reason_code").agg(
+    own = [c for c in by if c == "reason_code"]
+    accounts = t.accounts.select("account_id", *(c for c in by if c not in own))
+    per_acc = t.churn_events.groupBy("account_id", *own).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("refund_amount_usd").alias("refund_sum"),
         F.count("refund_amount_usd").alias("refund_n"),
@@ -35,7 +38,7 @@ def churn_deep_dive(t: Tables) -> DataFrame:
         F.count_if(_true("preceding_upgrade_flag")).alias("up"),
         F.count_if(_true("is_reactivation")).alias("react"),
     )
-    g = per_acc.join(_account_tiers(t), "account_id").groupBy("plan_tier", "reason_code").agg(
+    g = per_acc.join(accounts, "account_id").groupBy(*by).agg(
         F.sum("events").alias("churn_events"),
         F.count(F.lit(1)).alias("unique_accounts"),
         F.sum("refund_sum").alias("refund_sum"),
@@ -45,7 +48,7 @@ def churn_deep_dive(t: Tables) -> DataFrame:
         F.sum("react").alias("reactivations"),
     )
     out = g.select(
-        "plan_tier", "reason_code",
+        *by,
         F.col("churn_events").cast("bigint"),
         F.col("unique_accounts").cast("bigint"),
         round_ratio("refund_sum", "refund_n", 2, 14).alias("avg_refund_usd"),
@@ -54,7 +57,7 @@ def churn_deep_dive(t: Tables) -> DataFrame:
         F.col("reactivations").cast("bigint"),
         pct("reactivations", "churn_events", 1).alias("reactivation_rate_pct"),
     )
-    return out.orderBy(F.col("plan_tier").asc_nulls_last(), F.col("churn_events").desc())
+    return out.orderBy(F.col(by[0]).asc_nulls_last(), F.col("churn_events").desc())
 
 
 def _share_of_all(g: DataFrame, count_col: str) -> Column:
@@ -164,17 +167,17 @@ def plan_movement_funnel(t: Tables) -> DataFrame:
     return out.orderBy(F.col("movement_month").asc_nulls_last(), F.col("plan_tier").asc_nulls_last())
 
 
-def upgrades_vs_downgrades(t: Tables) -> DataFrame:
-    """The movement funnel rolled up per account industry."""
+def upgrades_vs_downgrades(t: Tables, by=("industry",)) -> DataFrame:
+    """The movement funnel rolled up per account industry, or by others of its columns."""
     f = plan_movement_funnel(t)
-    g = f.groupBy("industry").agg(
+    g = f.groupBy(*by).agg(
         F.sum("upgrades").alias("upgrades"),
         F.sum("downgrades").alias("downgrades"),
         money(F.sum("upgrade_mrr")).alias("upgrade_mrr"),
         money(F.sum("downgrade_mrr")).alias("downgrade_mrr"),
     )
     return g.select(
-        "industry", F.col("upgrades").cast("bigint"), F.col("downgrades").cast("bigint"),
+        *by, F.col("upgrades").cast("bigint"), F.col("downgrades").cast("bigint"),
         (F.col("upgrades") - F.col("downgrades")).cast("bigint").alias("net_expansion"),
         "upgrade_mrr", "downgrade_mrr",
     )

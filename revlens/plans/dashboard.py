@@ -77,3 +77,15 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         entries = [reg_entry, *pool.map(put, jobs)]
     return store.commit(run_id, entries)
+
+
+def publish_dashboard_tables(t: Tables, store: TableStore, **parameters) -> DataFrame:
+    """Refresh all datasets and offer each to SQL users under its name, in the store's database.
+
+    Tables are published once the whole refresh is committed. The result has
+    the rows that a query of each published name finds.
+    """
+    names = [r["table_name"] for r in refresh_dashboard_tables(t, store, **parameters).collect()]
+    store.publish(names)
+    counts = [(name, store.spark.table(f"`{store.database}`.`{name}`").count()) for name in sorted(names)]
+    return store.spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -27,7 +27,7 @@ _INDICATORS = {
 } | {f"period_{i}": f"period = {i}" for i in range(LAST_PERIOD)}
 
 
-def _with_profile(subs: DataFrame) -> DataFrame:
+def profiled(subs: DataFrame) -> DataFrame:
     """What may tell how long a subscription lasts; rare spellings count as other values."""
     return subs.select(
         "*", F.when(F.col("plan_tier").isin("Enterprise", "Pro"), F.col("plan_tier")).otherwise("Other").alias("tier"),
@@ -36,6 +36,11 @@ def _with_profile(subs: DataFrame) -> DataFrame:
     )
 
 
+def reached_period(as_of) -> Column:
+    """Whole periods since the start, up to the last one with a rate of its own."""
+    return F.least(F.floor(F.datediff(F.lit(config.as_date(as_of)), "start_date") / PERIOD_DAYS), F.lit(LAST_PERIOD)).cast("int")
+
+
 def observed_periods(subs: DataFrame, as_of) -> DataFrame:
     """Per profile and period after the start, subscriptions that had it and those that ended in it, as known at ``as_of``.
 
@@ -45,7 +50,7 @@ def observed_periods(subs: DataFrame, as_of) -> DataFrame:
     day = F.lit(config.as_date(as_of))
     whole = F.floor((F.datediff(day, "start_date") + 1) / PERIOD_DAYS)
     ended_in = F.floor(F.when(F.col("end_date") <= day, F.datediff("end_date", "start_date")) / PERIOD_DAYS)
-    known = _with_profile(subs.where(is_paid() & (F.col("start_date") <= day))).where("end_date IS NULL OR end_date >= start_date")
+    known = profiled(subs.where(is_paid() & (F.col("start_date") <= day))).where("end_date IS NULL OR end_date >= start_date")
     last = known.select(
         *PROFILE, F.least(whole - 1, ended_in).cast("int").alias("last"), F.coalesce(ended_in < whole, F.lit(False)).alias("over")
     ).where("last >= 0").groupBy(*PROFILE, "last").agg(F.count("*").alias("n"), F.count_if("over").alias("n_over"))
@@ -73,7 +78,7 @@ def learn_lifetimes(subs: DataFrame, as_of) -> PipelineModel:
         F.struct(F.lit(1.0).alias("label"), F.col("ended").cast("double").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("at_risk") - F.col("ended")).cast("double").alias("weight")),
     )
-    rows = counts.select(*PROFILE, "period", F.inline(outcomes)).where("weight > 0")
+    rows = counts.select(*PROFILE, "period", F.inline(outcomes)).where("weight > 0").coalesce(1)
     indicators = ", ".join(f"CAST({test} AS DOUBLE) AS {name}" for name, test in _INDICATORS.items())
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {indicators} FROM __THIS__"),
@@ -82,33 +87,34 @@ def learn_lifetimes(subs: DataFrame, as_of) -> PipelineModel:
     ]).fit(rows)
 
 
-def life_table(model: PipelineModel, profiles: DataFrame) -> DataFrame:
-    """Per profile and period reached: chance to end within the horizon, and expected further periods."""
-    periods = F.explode(F.sequence(F.lit(0), F.lit(LAST_PERIOD + HORIZON_PERIODS))).alias("reached")
-    grid = profiles.select(*PROFILE, periods).withColumn("period", F.least("reached", F.lit(LAST_PERIOD)))
+def survival(model: PipelineModel, profiles: DataFrame, periods: int = HORIZON_PERIODS) -> DataFrame:
+    """Per profile and period reached: shares ``kept`` after 1, 2, ... further periods, and further periods to expect."""
+    reached = F.explode(F.sequence(F.lit(0), F.lit(LAST_PERIOD + periods))).alias("reached")
+    grid = profiles.select(*PROFILE, reached).withColumn("period", F.least("reached", F.lit(LAST_PERIOD)))
     rates = model.transform(grid).select(*PROFILE, "reached", vector_to_array("probability")[1].alias("rate"))
     profile = Window.partitionBy(*PROFILE).orderBy("reached")
-    after = profile.rowsBetween(1, Window.unboundedFollowing)
-    whole = profile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.coalesce(F.sum(F.log1p(-F.col("rate"))).over(profile.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    alive = rates.withColumn("alive", F.exp(before))
+    before = F.sum(F.log1p(-F.col("rate"))).over(profile.rowsBetween(Window.unboundedPreceding, -1))
+    alive = rates.withColumn("alive", F.exp(F.coalesce(before, F.lit(0.0))))
+    later = F.coalesce(F.sum("alive").over(profile.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0))
     # From the last period on, the rate stays as it is.
-    rest = F.last(F.col("alive") * (1 - F.col("rate")) / F.col("rate")).over(whole)
+    rest = F.last(F.col("alive") * (1 - F.col("rate")) / F.col("rate")).over(
+        profile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return alive.select(
-        *PROFILE, "reached", (1 - F.lead("alive", HORIZON_PERIODS).over(profile) / F.col("alive")).alias("end_probability"),
-        ((F.coalesce(F.sum("alive").over(after), F.lit(0.0)) + rest) / F.col("alive")).alias("expected_months"),
+        *PROFILE, "reached", F.array(*(F.lead("alive", i).over(profile) / F.col("alive") for i in range(1, periods + 1))).alias("kept"),
+        ((later + rest) / F.col("alive")).alias("expected_months"),
     ).where(F.col("reached") <= LAST_PERIOD)
 
 
 def expected_lifetimes(subs: DataFrame, model: PipelineModel, as_of) -> DataFrame:
     """Chance to end, expected months and value of every subscription active at ``as_of``."""
     day = F.lit(config.as_date(as_of))
-    reached = F.least(F.floor(F.datediff(day, "start_date") / PERIOD_DAYS), F.lit(LAST_PERIOD)).cast("int")
-    active = _with_profile(subs.where(is_active_at(as_of))).withColumn("reached", reached)
+    active = profiled(subs.where(is_active_at(as_of))).withColumn("reached", reached_period(as_of))
     ended = F.coalesce(F.col("end_date") <= F.date_add(day, HORIZON_PERIODS * PERIOD_DAYS), F.lit(False))
     value = F.col("mrr_amount").cast("double") * float(config.GROSS_MARGIN) * F.col("expected_months")
-    return active.join(life_table(model, active.select(*PROFILE).distinct()), [*PROFILE, "reached"]).select(
-        day.alias("as_of"), "subscription_id", "account_id", "mrr_amount", "end_probability", "expected_months",
+    return active.join(survival(model, active.select(*PROFILE).distinct()), [*PROFILE, "reached"]).select(
+        day.alias("as_of"), "subscription_id", "account_id", "mrr_amount",
+        (1 - F.col("kept")[HORIZON_PERIODS - 1]).alias("end_probability"), "expected_months",
         value.alias("ltv_usd"), ended.alias("ended"), "plan_tier",
     )
 

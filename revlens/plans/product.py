@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.predicates import month_start
+from ..functions.predicates import is_paid, month_start
 from ..operators.usage import feature_totals, usage_per_subscription
 from ..tables import Tables
 
@@ -33,8 +33,9 @@ def top_features(t: Tables, k: int = config.TOP_FEATURES_K) -> DataFrame:
 
     ``orderBy().limit(k)`` plans as a per-partition top-k and a k-row merge.
     """
-    ft = feature_totals(t.feature_usage, t.subscriptions)
-    per = ft.groupBy("feature_name").agg(F.sum("total_usage").cast("bigint").alias("total_usage"))
+    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], ["usage_count"])
+    paid = t.subscriptions.where(is_paid()).select("subscription_id")
+    per = per_sub.join(paid, "subscription_id").groupBy("feature_name").agg(F.sum("total_usage").cast("bigint").alias("total_usage"))
     top = per.orderBy(F.col("total_usage").desc(), F.col("feature_name").asc_nulls_last()).limit(k)
     rank = F.row_number().over(
         Window.orderBy(F.col("total_usage").desc(), F.col("feature_name").asc_nulls_last())

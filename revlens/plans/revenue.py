@@ -506,24 +506,26 @@ def churned_mrr_by_reason(t: Tables, first_month=config.FIRST_MONTH, last_month=
 # Revenue by dimension
 # --------------------------------------------------------------------------
 
-def revenue_by_segment(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
-    """Customers, MRR, ARPU and ARR of active subscriptions by industry and tier.
+def revenue_by_segment(t: Tables, as_of=config.REPORT_DATE, by=("industry", "plan_tier")) -> DataFrame:
+    """Customers, MRR, ARPU and ARR of active subscriptions by industry and tier, or by other columns.
 
-    Subscriptions are first reduced to one row per (account, tier), so the
+    ``by`` names columns of accounts, and ``plan_tier``, the subscription's
+    tier. Subscriptions are first reduced to one row per (account, tier), so the
     join to accounts carries at most a few rows per account.
     """
+    own = [c for c in by if c == "plan_tier"]
     per = (
         t.subscriptions.where(is_active_at(as_of))
-        .groupBy("account_id", "plan_tier")
+        .groupBy("account_id", *own)
         .agg(money(F.sum("mrr_amount")).alias("mrr"))
     )
     seg = (
-        per.join(t.accounts.select("account_id", "industry"), "account_id")
-        .groupBy("industry", "plan_tier")
+        per.join(t.accounts.select("account_id", *(c for c in by if c not in own)), "account_id")
+        .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("customers"), money(F.sum("mrr")).alias("segment_mrr"))
     )
     return seg.select(
-        "industry", "plan_tier", F.col("customers").cast("bigint"), "segment_mrr",
+        *by, F.col("customers").cast("bigint"), "segment_mrr",
         round_ratio("segment_mrr", "customers", 2).alias("arpu"),
         money(F.col("segment_mrr") * F.lit(12)).alias("segment_arr"),
     )

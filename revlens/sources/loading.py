@@ -121,7 +121,7 @@ def validated_load(t: Tables, store: TableStore) -> DataFrame:
 
 
 def publish_tables(t: Tables, store: TableStore) -> DataFrame:
-    """Write each table once, exact repeats removed, as ``revlens.<table>`` in the catalog.
+    """Write each table once, exact repeats removed, and publish it in the store's database.
 
     A table already committed in the store is left as it is and its
     recorded row count is reported, so a rerun changes nothing; a run
@@ -139,10 +139,10 @@ def publish_tables(t: Tables, store: TableStore) -> DataFrame:
             n = store.count_written(path)
             entries.append((table, path, n))
         spark.read.parquet(path).createOrReplaceTempView(table)
-        store.register(table, path)
         out.append((table, int(n)))
     if entries:
         store.commit(run_id, entries)
+    store.publish(TABLES)
     return spark.createDataFrame(out, "table_name string, row_count bigint")
 
 

@@ -65,11 +65,15 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
 
 
 def check_foreign_key(t: Tables) -> DataFrame:
-    """Child rows whose non-NULL foreign key matches no parent row."""
+    """Child rows whose non-NULL foreign key matches no parent row.
+
+    The missing values are rebalanced before child rows look them up, so that
+    Spark can split the rows of a value that very many of them share.
+    """
     frames = []
     for child, fk, parent, pk in FOREIGN_KEYS:
         ck = PRIMARY_KEY[child]
-        missing = orphans(t.get(child), fk, t.get(parent), pk)
+        missing = orphans(t.get(child), fk, t.get(parent), pk).hint("rebalance")
         rows = t.get(child).select(ck, fk).join(missing, F.col(fk) == F.col("_v"), "left_semi")
         frames.append(
             rows.select(
@@ -136,7 +140,7 @@ def bad_row_flags(t: Tables) -> dict[str, DataFrame]:
                 continue
             miss = orphans(df, fk, t.get(parent), pk).select(
                 F.col("_v").alias(f"_o_{fk}"), F.lit(True).alias(f"orphan_{fk}")
-            )
+            ).hint("rebalance")  # so that Spark can split a value that very many rows share
             flagged = flagged.join(miss, F.col(fk) == F.col(f"_o_{fk}"), "left").drop(f"_o_{fk}")
             orphan_cols.append(F.coalesce(F.col(f"orphan_{fk}"), F.lit(False)))
         orphan = reduce(lambda a, b: a | b, orphan_cols, F.lit(False))

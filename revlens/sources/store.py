@@ -10,6 +10,7 @@ Nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -17,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-DATABASE = "revlens"
-
 MANIFEST_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("path", StringType()),
@@ -33,9 +32,12 @@ def new_run_id() -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``; ``database`` is where they are published, by default one that no other folder uses."""
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database or f"revlens_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
 
     @property
     def manifest_path(self) -> str:
@@ -78,12 +80,17 @@ class TableStore:
         latest = m.groupBy("table_name").agg(F.max(F.struct("run_id", "path", "row_count")).alias("v"))
         return {r["table_name"]: (r["v"]["path"], r["v"]["row_count"]) for r in latest.collect()}
 
-    def register(self, name: str, path: str) -> None:
-        """Point the catalog's ``revlens.<name>`` at a committed folder, for every session that shares the catalog."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
-        # An external table: dropping its entry leaves the files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")
-        self.spark.catalog.createTable(f"{DATABASE}.{name}", path=path, source="parquet")
+    def publish(self, names: list[str]) -> None:
+        """Offer committed tables as ``<database>.<name>`` to every session that shares the catalog.
+
+        A published table is a view of the last committed folder. Replacing it
+        is one step, so a query sees one whole version of a table, and a run
+        that stops before it has committed leaves the last version in place.
+        """
+        current = self.current()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        for name in names:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{current[name][0]}`")
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         cur = self.current()

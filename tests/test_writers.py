@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.plans import dashboard, health
+from revlens.plans import churn, dashboard, health, revenue
 from revlens.sources import loading
 from revlens.sources.store import TableStore
 from revlens.streaming.usage_stream import daily_usage_stream
@@ -111,3 +111,28 @@ def test_stream_matches_batch_in_any_file_order(spark, smoke_dir, tmp_path):
     again = daily_usage_stream(spark, str(land / "usage_*.parquet"), str(tmp_path / "out"),
                                str(tmp_path / "ckpt"), max_files_per_trigger=1)
     assert sorted(map(row_key, again.collect())) == sorted(map(row_key, got.collect()))
+
+
+def test_published_tables_show_the_latest_refresh_of_their_own_input(spark, golden, tmp_path):
+    store, other = (TableStore(spark, str(tmp_path / name)) for name in ("one", "two"))
+    first = rows_text(dashboard.publish_dashboard_tables(golden, store))
+    assert len(first) == 25 and rows_text(dashboard.publish_dashboard_tables(golden, store)) == first
+    fewer = Tables(**{**dict(golden.items()), "accounts": golden.accounts.where("account_id <> 'A1'")})
+    dashboard.publish_dashboard_tables(fewer, other)
+    another_session = spark.newSession()
+    for published, size in ((store, 3), (other, 2)):
+        assert another_session.table(f"{published.database}.customer_risk_register").count() == size
+    # Written but not committed: what is published stays.
+    store.write("customer_risk_register", golden.accounts, "stopped")
+    store.publish(["customer_risk_register"])
+    assert another_session.sql(f"SELECT * FROM {store.database}.customer_risk_register").count() == 3
+
+
+def test_reports_by_other_columns(golden):
+    assert rows_text(revenue.revenue_by_segment(golden, by=("country",))) == ["US,3,1400.00,466.67,16800.00"]
+    assert rows_text(churn.churn_deep_dive(golden, by=("industry",)).select("industry", "churn_events", "unique_accounts")) == [
+        "DevTools,2,2", "EdTech,1,1", "FinTech,2,1"
+    ]
+    assert rows_text(churn.upgrades_vs_downgrades(golden, by=("plan_tier",)).select("plan_tier", "upgrades", "downgrades")) == [
+        "Basic,1,1", "Enterprise,1,0", "Pro,0,1"
+    ]
