@@ -45,16 +45,16 @@ def chunk_borders(data: bytes, mean: int = CHUNK_BYTES) -> list[int]:
 def chunks(data: bytes) -> list[bytes]:
     """The text cut at its borders, with each cut word whole and on its own."""
     borders = chunk_borders(data)
-    found, cut_word = [], b""
+    found, cut_word = [], []
     for begin, end in zip(borders, borders[1:]):
         chunk = data[begin:end]
         head = b"" if chunk[:1].isspace() else chunk.split(None, 1)[0] if chunk else b""
-        cut_word += head
+        cut_word.append(head)
         if rest := chunk[len(head):]:
             tail = b"" if rest[-1:].isspace() else rest.rsplit(None, 1)[-1]
-            found += [cut_word, rest[: len(rest) - len(tail)]]
-            cut_word = tail
-    return [*found, cut_word]
+            found += [b"".join(cut_word), rest[: len(rest) - len(tail)]]
+            cut_word = [tail]
+    return [*found, b"".join(cut_word)]
 
 
 class ReusingEncoder:

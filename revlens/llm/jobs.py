@@ -27,8 +27,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and whether they fit into 4,096."""
-    return token_counts.count_tokens(_table(spark, folder, "documents"))
+    """Tokens of every document and at the end of each of its words, and whether they fit into 4,096."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), keep_prefixes=True)
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

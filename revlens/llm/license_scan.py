@@ -143,11 +143,12 @@ def scan_licenses(
                 line = b" " + b" ".join(words) + b" "
                 places, mentioned = [], set()
                 for phrase, label in sought.items():
-                    at = line.find(phrase)
+                    at, before, word = line.find(phrase), 0, 0
                     while at >= 0:
-                        places.append(line.count(b" ", 0, at))
+                        word += line.count(b" ", before, at)
+                        places.append(word)
                         mentioned.add(label)
-                        at = line.find(phrase, at + 1)
+                        at, before = line.find(phrase, at + 1), at
                 granted = {
                     label for label, a in automata.items() if a.anchor in line and a.found_in(words)
                 }

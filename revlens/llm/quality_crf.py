@@ -13,12 +13,13 @@ from collections.abc import Callable
 from math import exp
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.texts import with_results
 
 TRAINING_DOCUMENTS = 6_000  # a bounded sample of the labelled documents, about 10 MB of figures
+MOST_LINES = 500_000  # of these documents together
 TRAINING_LINES = 64  # longer documents are learned from in parts of so many lines
 
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b".,;:'\"-()?", b"!", b"|", b"#$%&*+/<=>@[\\]^_`{}~"]
@@ -110,10 +111,14 @@ def fit_weights(documents: list[tuple[int, np.ndarray]], rounds: int = 300) -> t
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
+    docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_lines: int = MOST_LINES,
     key: str = "doc_id", text: str = "text", label: str = "quality",
 ) -> tuple[np.ndarray, float]:
-    """Weights from ``most`` labelled documents at most, drawn by a hash of their key."""
+    """Weights from ``most`` labelled documents at most, drawn by a hash of their key.
+
+    They have no more than ``most_lines`` lines together; one with more than a
+    hundredth of these isn't drawn.
+    """
     drawn = (
         labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("_label"))
         .dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(most)
@@ -123,6 +128,10 @@ def learn_quality(
         return lambda texts: [(line_features(_lines(t)).ravel().tolist(),) for t in texts]
 
     chosen = docs.select(key, text).join(F.broadcast(drawn), key)
+    breaks = F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))), F.lit(0))
+    few = chosen.select(key, (breaks + 1).alias("_lines")).where(F.col("_lines") * 100 <= most_lines)
+    so_far = F.sum("_lines").over(Window.orderBy(F.xxhash64(key), key))  # over drawn documents only
+    chosen = chosen.join(F.broadcast(few.select(key, so_far.alias("_so_far")).where(F.col("_so_far") <= most_lines)), key)
     rows = with_results(chosen, ["_label", key], text, {"features": "array<double>"}, start).orderBy(key).collect()
     if not rows:
         return np.zeros(3 * FEATURES + 1), 1.0

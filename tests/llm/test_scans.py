@@ -99,3 +99,9 @@ def test_equal_digests_are_told_apart(monkeypatch):
     monkeypatch.setattr("revlens.llm.url_filter.xxhash.xxh64_intdigest", lambda s: len(s))
     found = DigestArray(pack_digests(["ab", "cd", "efg"])).contains(["cd", "xy", "efg", "abcd", ""])
     assert found.tolist() == [True, False, True, False, False]
+
+
+def test_time_to_find_mentions_follows_the_text(make_docs):
+    """Half a million mentions: counting words anew for each would take hours."""
+    row = scan_licenses(make_docs(["mit license " * 500_000])).first()
+    assert (row["n_base"], row["first_word"], row["last_word"], row["n_words"]) == (500_000, 0, 999_998, 1_000_000)

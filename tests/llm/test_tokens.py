@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from revlens.llm.chunked_bpe import encode_texts
+from revlens.llm.chunked_bpe import chunks, encode_texts
 from revlens.llm.token_counts import PrefixCounter, count_tokens
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -63,3 +63,9 @@ def test_no_documents(make_docs):
     nothing = make_docs(["a"]).where("false")
     assert count_tokens(nothing).count() == 0
     assert encode_texts(nothing).count() == 0
+
+
+def test_chunks_of_unbroken_text_are_one_word():
+    text = bytes(random.Random(1).choices(b"abcdefgh", k=2_000_000))
+    assert [c for c in chunks(text) if c] == [text]
+    assert b"".join(chunks(text + b" " + text)) == text + b" " + text
