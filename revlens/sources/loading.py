@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StringType, StructField, StructType
 
 from ..tables import Tables
-from .quality import bad_row_flags
+from .quality import rule_counts
 from .schema import COLUMNS, PRIMARY_KEY, TABLES, conform_schema
 from .store import TableStore, new_run_id
 
-RULES = ["rule_not_null", "rule_primary_key", "rule_foreign_key", "rule_length"]
+RULES = ["not_null", "primary_key", "foreign_key", "length"]
 
 # Spark's CSV writer trims surrounding spaces unless told not to; names such
 # as "  Acme " must survive the round trip unchanged.
@@ -102,15 +104,11 @@ def validated_load(t: Tables, store: TableStore) -> DataFrame:
     written beside the loaded tables. Only per-table counts reach the
     driver; the checks themselves are distributed joins and aggregations.
     """
-    flags = bad_row_flags(t)
-    bad = reduce(lambda a, b: a | b, [F.col(r) for r in RULES])
     run_id, entries, report, violations = new_run_id(), [], [], []
     for table in TABLES:
-        row = flags[table].agg(
-            F.count("*").alias("rows_read"), F.count_if(bad).alias("bad_rows"), *[F.count_if(r).alias(r) for r in RULES]
-        ).first()
+        row = rule_counts(t, table).first()
         report.append((table, row["rows_read"], row["bad_rows"], row["bad_rows"] == 0))
-        violations += [(table, rule.removeprefix("rule_"), row[rule]) for rule in RULES]
+        violations += [(table, rule, row[rule]) for rule in RULES]
         if not row["bad_rows"]:
             entries.append((table, store.write(table, t.get(table), run_id), row["rows_read"]))
     spark = store.spark
@@ -204,13 +202,16 @@ def export_csv(df: DataFrame, store: TableStore, name: str) -> str:
     """Write ``df`` as one comma-separated file with a header, in row order.
 
     Fields holding commas, quotes or line breaks are quoted with inner
-    quotes doubled; NULLs are empty fields. ``coalesce(1)`` after the sort
-    keeps the global order in a single file; it suits report-sized outputs
-    such as one row per active account.
+    quotes doubled; NULLs are empty fields. Tasks write one part for each range
+    of the sort order, and the finished parts are joined behind the header.
     """
     run_id = new_run_id()
-    path = store.write(name, df.coalesce(1), run_id, fmt="csv", **CSV_OPTIONS)
-    n = store.count_written(path, "csv", multiLine="true", **CSV_OPTIONS)
+    options = CSV_OPTIONS | {"header": "false"}
+    parts = store.write(f"{name}_parts", df, run_id, fmt="csv", **options)
+    n = store.spark.read.schema(df.schema).options(**READ_OPTIONS | {"header": "false"}, multiLine="true").csv(parts).count()
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    path = store.join_parts(parts, header.getvalue(), f"{name}/run={run_id}", f"{name}.csv")
     store.commit(run_id, [(name, path, n)])
     return path
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import Tables
@@ -116,39 +116,48 @@ def table_row_counts(t: Tables) -> DataFrame:
     ])
 
 
-def bad_row_flags(t: Tables) -> dict[str, DataFrame]:
-    """Per table, each stored row with the rules it breaks as boolean columns.
+def rule_counts(t: Tables, table: str) -> DataFrame:
+    """One row: how many rows ``table`` has, how many break a rule, and how many break each.
 
     Rules: a NULL in a required column, a NULL or repeated key (every holder
-    counts), an orphan foreign key, and a string over its declared length.
-    Parents are checked as read, whether or not they later load.
+    counts), a non-NULL foreign key without a parent row, and a string over its
+    declared length. Parents are checked as read, whether or not they later load.
+
+    Rows are counted per key, and keys per foreign value, before parents are
+    looked up. So a key or a parent that very many rows share is one row by then.
     """
-    out = {}
-    for table in TABLES:
-        df = t.get(table)
-        key = PRIMARY_KEY[table]
-        nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns(table)])
-        long_ = reduce(lambda a, b: a | b,
-                       [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in bounded_columns(table)])
-        dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
-            F.col(key).alias("_dk"), F.lit(True).alias("dup_key")
+    df, key = t.get(table), PRIMARY_KEY[table]
+    nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns(table)])
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in bounded_columns(table)])
+    link = next(((fk, t.get(parent).select(F.col(pk).alias("parent_key"))) for child, fk, parent, pk in FOREIGN_KEYS if child == table), None)
+    keys = df.groupBy(F.col(key).alias("row_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(nulls).alias("nulls"), F.count_if(too_long).alias("too_long"),
+        F.count_if(nulls | too_long).alias("spoilt"), *([F.min(link[0]).alias("foreign_key")] if link else []),
+    )
+    alone = F.col("row_key").isNotNull() & (F.col("rows") == 1)
+    counts = [
+        F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"), F.sum("too_long").alias("too_long"),
+        F.sum(F.when(alone, 0).otherwise(F.col("rows"))).alias("repeated"), F.count_if(alone & (F.col("spoilt") == 0)).alias("good"),
+    ]
+    if link:
+        foreign_key, parents = link
+        # Only a row alone under its key can still be good, and then the smallest foreign value is its own.
+        totals = (
+            keys.groupBy(F.when(alone, F.col("foreign_key")).alias("foreign_key")).agg(*counts)
+            .join(parents.distinct(), F.col("foreign_key") == F.col("parent_key"), "left")
+            .withColumn("good", F.when(F.col("foreign_key").isNull() | F.col("parent_key").isNotNull(), F.col("good")))
         )
-        flagged = df.join(dup_keys, F.col(key) == F.col("_dk"), "left").drop("_dk")
-        orphan_cols = []
-        for child, fk, parent, pk in FOREIGN_KEYS:
-            if child != table:
-                continue
-            miss = orphans(df, fk, t.get(parent), pk).select(
-                F.col("_v").alias(f"_o_{fk}"), F.lit(True).alias(f"orphan_{fk}")
-            ).hint("rebalance")  # so that Spark can split a value that very many rows share
-            flagged = flagged.join(miss, F.col(fk) == F.col(f"_o_{fk}"), "left").drop(f"_o_{fk}")
-            orphan_cols.append(F.coalesce(F.col(f"orphan_{fk}"), F.lit(False)))
-        orphan = reduce(lambda a, b: a | b, orphan_cols, F.lit(False))
-        out[table] = flagged.select(
-            *df.columns,
-            nulls.alias("rule_not_null"),
-            (F.col(key).isNull() | F.coalesce(F.col("dup_key"), F.lit(False))).alias("rule_primary_key"),
-            orphan.alias("rule_foreign_key"),
-            long_.alias("rule_length"),
+        orphans_found = (
+            df.where(F.col(foreign_key).isNotNull()).groupBy(foreign_key).agg(F.count(F.lit(1)).alias("orphans"))
+            .join(parents, F.col(foreign_key) == F.col("parent_key"), "left_anti").agg(F.sum("orphans").alias("orphans"))
         )
-    return out
+    else:
+        totals, orphans_found = keys.agg(*counts), df.sparkSession.range(1).select(F.lit(0).alias("orphans"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return totals.agg(
+        total("rows").alias("rows_read"), (total("rows") - total("good")).alias("bad_rows"), total("nulls").alias("not_null"),
+        total("repeated").alias("primary_key"), total("too_long").alias("length"),
+    ).crossJoin(orphans_found.select(F.coalesce("orphans", F.lit(0)).alias("foreign_key")))

@@ -53,6 +53,39 @@ class TableStore:
         # Parquet row counts come from file footers; no data is re-read.
         return self.spark.read.format(fmt).options(**options).load(path).count()
 
+    def join_parts(self, parts: str, header: str, folder: str, file_name: str) -> str:
+        """Make ``<root>/<folder>/<file_name>`` of a header and the files that this run wrote to ``parts``; return its folder.
+
+        HDFS links the parts' blocks together without moving a byte. Where the
+        file system can't do that, bytes are copied through a small buffer.
+        """
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        hadoop = jvm.org.apache.hadoop
+        source, target = hadoop.fs.Path(parts), hadoop.fs.Path(f"{self.root}/{folder}")
+        fs = source.getFileSystem(conf)
+        files = sorted((s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+        first, joined = hadoop.fs.Path(source, "_header"), hadoop.fs.Path(source, "_joined")
+        out = fs.create(first)
+        out.write(bytearray(header.encode()))
+        out.close()
+        files.insert(0, first)
+        out = fs.create(joined)
+        if fs.hasPathCapability(joined, "fs.capability.paths.concat"):
+            out.close()
+            paths = self.spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(files))
+            for i, file in enumerate(files):
+                paths[i] = file
+            fs.concat(joined, paths)
+        else:
+            for file in files:
+                part = fs.open(file)
+                hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+                part.close()
+            out.close()
+        fs.mkdirs(target)
+        fs.rename(joined, hadoop.fs.Path(target, file_name))
+        return f"{self.root}/{folder}"
+
     def commit(self, run_id: str, entries: list[tuple[str, str, int]]) -> DataFrame:
         """Append manifest entries for tables written by ``run_id``.
 

@@ -1,14 +1,17 @@
 """Jobs that write: export round trip, idempotent publish, validated load on
 injected defects, de-duplication, the dashboard refresh and the usage stream."""
 
+import csv
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import churn, dashboard, health, revenue
 from revlens.sources import loading
+from revlens.sources.schema import FOREIGN_KEYS, PRIMARY_KEY, TABLES, bounded_columns, required_columns
 from revlens.sources.store import TableStore
 from revlens.streaming.usage_stream import daily_usage_stream
 from revlens.tables import Tables, read_tables
@@ -136,3 +139,41 @@ def test_reports_by_other_columns(golden):
     assert rows_text(churn.upgrades_vs_downgrades(golden, by=("plan_tier",)).select("plan_tier", "upgrades", "downgrades")) == [
         "Basic,1,1", "Enterprise,1,0", "Pro,0,1"
     ]
+
+
+def test_validated_load_equals_a_row_by_row_check(spark, odd_dir, tmp_path):
+    t = read_tables(spark, odd_dir)
+    # Made-up defects on top: copies, one key for many rows with different parents, and a name over its length.
+    hot = t.feature_usage.withColumn("usage_id", F.when(F.crc32("subscription_id") % 3 == 0, F.lit("hot")).otherwise(F.col("usage_id")))
+    tiers = t.subscriptions.withColumn("plan_tier", F.when(F.crc32("subscription_id") % 50 == 0, F.repeat(F.lit("x"), F.lit(51))).otherwise(F.col("plan_tier")))
+    t = Tables(**{**dict(t.items()), "feature_usage": hot, "subscriptions": tiers})
+    store = TableStore(spark, str(tmp_path))
+    got = {r["table_name"]: (r["rows_read"], r["bad_rows"]) for r in loading.validated_load(t, store).collect()}
+    rules = {(r["table_name"], r["rule"]): r["violating_rows"] for r in store.read("_violations").collect()}
+    parents = {child: (fk, {r[0] for r in t.get(parent).select(pk).collect()}) for child, fk, parent, pk in FOREIGN_KEYS}
+    for table in TABLES:
+        rows = t.get(table).collect()
+        held = Counter(r[PRIMARY_KEY[table]] for r in rows)
+        fk, known = parents.get(table, (PRIMARY_KEY[table], set(held)))
+        broken = [(
+            any(r[c] is None for c in required_columns(table)),
+            r[PRIMARY_KEY[table]] is None or held[r[PRIMARY_KEY[table]]] > 1,
+            r[fk] is not None and r[fk] not in known,
+            any(len(r[c] or "") > n for c, n in bounded_columns(table)),
+        ) for r in rows]
+        assert got[table] == (len(rows), sum(map(any, broken))), table
+        assert [rules[table, rule] for rule in loading.RULES] == [sum(b[i] for b in broken) for i in range(4)], table
+
+
+def test_export_joins_sorted_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    numbers = spark.range(5000).select((F.lit(4999) - F.col("id")).alias("n"), F.lit('a "b",\nc').alias("text, quoted"))
+    with_parts = numbers.repartitionByRange(7, "n").sortWithinPartitions("n")
+    path = loading.export_csv(with_parts, store, "numbers")
+    (file,) = [f for f in os.listdir(path) if f.endswith(".csv") and not f.startswith(".")]
+    with open(os.path.join(path, file), newline="") as fh:
+        rows = list(csv.reader(fh))
+    assert rows == [["n", "text, quoted"], *[[str(n), 'a "b",\nc'] for n in range(5000)]]
+    assert store.current()["numbers"] == (path, 5000)
+    empty = loading.export_csv(numbers.where("n < 0"), store, "none")
+    assert [open(os.path.join(empty, f)).read() for f in os.listdir(empty) if f.endswith(".csv")] == ['n,"text, quoted"\n']
