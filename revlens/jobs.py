@@ -142,6 +142,10 @@ def subscription_survival(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle.subscription_survival(_t(spark, path))
 
 
+def peak_subscriptions(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.peak_subscriptions(_t(spark, path))
+
+
 def renewals_at_risk(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle.renewals_at_risk(_t(spark, path))
 

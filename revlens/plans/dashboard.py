@@ -17,7 +17,7 @@ from . import churn, cohorts, health, product, revenue, support
 
 def dashboard_datasets(t: Tables, report_date=config.REPORT_DATE, prior_date=config.PRIOR_DATE,
                        first_month=config.FIRST_MONTH, last_month=config.LAST_MONTH) -> dict:
-    """Name -> zero-argument builder of each dashboard dataset (register excluded)."""
+    """Name -> zero-argument builder of each dataset that neither gives nor takes rows of another one."""
     return {
         "kpi_snapshot": lambda: revenue.kpi_snapshot(t, report_date, prior_date),
         "kpi_cards": lambda: revenue.kpi_cards(t, last_month),
@@ -36,10 +36,6 @@ def dashboard_datasets(t: Tables, report_date=config.REPORT_DATE, prior_date=con
         "upgrades_vs_downgrades": lambda: churn.upgrades_vs_downgrades(t),
         "arr_by_referral_source": lambda: revenue.arr_by_referral_source(t, report_date),
         "mrr_concentration_by_tier": lambda: revenue.mrr_concentration_by_tier(t, report_date),
-        "top_features": lambda: product.top_features(t),
-        "feature_adoption": lambda: product.feature_adoption(t),
-        "support_sla": lambda: support.support_sla(t),
-        "sla_breach_by_priority": lambda: support.sla_breach_by_priority(t),
         "support_kpis": lambda: support.support_kpis(t),
     }
 
@@ -49,9 +45,10 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
                              last_month=config.LAST_MONTH, parallel_writes: int = 4) -> DataFrame:
     """Write one table per dashboard dataset and commit them together.
 
-    The risk register is computed once and written; the at-risk list and the
-    coloured register are derived from the written table, which cuts their
-    lineage and avoids scoring every account three times. All tables of a
+    The risk register, feature adoption and support performance are written
+    first. The at-risk list, the coloured register, the top features and the SLA
+    breaches are taken from those tables, so accounts are scored once and repeats
+    in usage and tickets are removed once for both. All tables of a
     refresh become visible in a single manifest commit, so readers see the
     previous refresh whole until the new one is complete; a rerun after a
     stop recomputes the same tables into new folders. Independent tables
@@ -66,16 +63,23 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
 
     # Open every table once up front so the worker threads share the reads.
     t.items()
-    reg_entry = put(("customer_risk_register", lambda: health.customer_risk_register(t, report_date)))
-    reg = store.spark.read.parquet(reg_entry[1])
-    jobs = [
-        ("at_risk_accounts", lambda: reg.where(F.col("risk_category") != F.lit("Healthy"))
-         .orderBy(F.col("health_score").asc(), F.col("revenue_at_stake_usd").desc(), "account_id")),
-        ("health_register_colored", lambda: health.with_risk_color(reg)),
-        *dashboard_datasets(t, report_date, prior_date, first_month, last_month).items(),
-    ]
+    shared = {
+        "customer_risk_register": lambda: health.customer_risk_register(t, report_date),
+        "feature_adoption": lambda: product.feature_adoption(t),
+        "support_sla": lambda: support.support_sla(t),
+    }
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        entries = [reg_entry, *pool.map(put, jobs)]
+        entries = list(pool.map(put, shared.items()))
+        register, adoption, sla = (store.spark.read.parquet(path) for _, path, _ in entries)
+        rest = {
+            "at_risk_accounts": lambda: register.where(F.col("risk_category") != F.lit("Healthy"))
+            .orderBy(F.col("health_score").asc(), F.col("revenue_at_stake_usd").desc(), "account_id"),
+            "health_register_colored": lambda: health.with_risk_color(register),
+            "top_features": lambda: product.most_used(adoption),
+            "sla_breach_by_priority": lambda: sla.select("priority", "total_tickets", "sla_breaches", "sla_breach_pct"),
+            **dashboard_datasets(t, report_date, prior_date, first_month, last_month),
+        }
+        entries += pool.map(put, rest.items())
     return store.commit(run_id, entries)
 
 

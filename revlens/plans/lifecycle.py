@@ -48,6 +48,40 @@ def subscription_survival(t: Tables, as_of=config.REPORT_DATE, period_days: int
     )
 
 
+def peak_subscriptions(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
+    """Per account: the most paid subscriptions it held on one day up to ``as_of``, since when, for how many days, and how many it holds now.
+
+    Starts and ends are added up per account and day first. A running total
+    over those days then gives what was held, without a row for each day, and
+    an account with very many subscriptions has no more rows than days.
+    """
+    day = F.lit(config.as_date(as_of))
+    events = F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("change"), F.col("mrr_amount").alias("mrr_change")),
+        F.struct(F.col("end_date").alias("day"), F.lit(-1).alias("change"), (-F.col("mrr_amount")).alias("mrr_change")),
+    )
+    changes = (
+        t.subscriptions.where(is_paid() & F.col("account_id").isNotNull() & (F.col("start_date") <= day))
+        .where(F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+        .select("account_id", F.inline(events)).where(F.col("day") <= day)
+        .groupBy("account_id", "day").agg(F.sum("change").alias("change"), F.sum("mrr_change").alias("mrr_change"))
+    )
+    in_order = Window.partitionBy("account_id").orderBy("day")
+    held = changes.select(
+        "account_id", "day", F.sum("change").over(in_order).alias("held"), F.sum("mrr_change").over(in_order).alias("mrr"),
+        F.datediff(F.coalesce(F.lead("day").over(in_order), F.date_add(day, 1)), "day").alias("days"),
+    )
+    levels = held.groupBy("account_id", "held").agg(
+        F.min(F.struct("day", "mrr")).alias("first"), F.sum("days").alias("days"), F.max("day").alias("last_day")
+    )
+    return levels.groupBy("account_id").agg(
+        F.max(F.struct("held", "first", "days")).alias("peak"), F.max_by("held", "last_day").alias("subscriptions_now")
+    ).select(
+        "account_id", F.col("peak.held").alias("peak_subscriptions"), F.col("peak.first.day").alias("reached_on"),
+        F.col("peak.days").alias("days_at_peak"), money("peak.first.mrr").alias("mrr_at_peak"), "subscriptions_now",
+    )
+
+
 def renewals_at_risk(t: Tables, as_of=config.REPORT_DATE) -> DataFrame:
     """Revenue of active contracts with an end date, by the month they end and their account's risk band."""
     renews = F.coalesce("auto_renew_flag", F.lit(False))

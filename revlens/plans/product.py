@@ -29,18 +29,21 @@ def feature_adoption(t: Tables) -> DataFrame:
 
 
 def top_features(t: Tables, k: int = config.TOP_FEATURES_K) -> DataFrame:
-    """The k features with the most paid usage, summed over tiers.
+    """The k features with the most paid usage, summed over tiers."""
+    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], ["usage_count"])
+    paid = t.subscriptions.where(is_paid()).select("subscription_id")
+    return most_used(per_sub.join(paid, "subscription_id"), k)
+
+
+def most_used(usage: DataFrame, k: int = config.TOP_FEATURES_K) -> DataFrame:
+    """The k features with the largest sum of ``total_usage``, for instance over the rows of :func:`feature_adoption`.
 
     ``orderBy().limit(k)`` plans as a per-partition top-k and a k-row merge.
     """
-    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], ["usage_count"])
-    paid = t.subscriptions.where(is_paid()).select("subscription_id")
-    per = per_sub.join(paid, "subscription_id").groupBy("feature_name").agg(F.sum("total_usage").cast("bigint").alias("total_usage"))
-    top = per.orderBy(F.col("total_usage").desc(), F.col("feature_name").asc_nulls_last()).limit(k)
-    rank = F.row_number().over(
-        Window.orderBy(F.col("total_usage").desc(), F.col("feature_name").asc_nulls_last())
-    )
-    return top.select(rank.cast("int").alias("rank"), "feature_name", "total_usage")
+    per = usage.groupBy("feature_name").agg(F.sum("total_usage").cast("bigint").alias("total_usage"))
+    order = [F.col("total_usage").desc(), F.col("feature_name").asc_nulls_last()]
+    rank = F.row_number().over(Window.orderBy(*order))
+    return per.orderBy(*order).limit(k).select(rank.cast("int").alias("rank"), "feature_name", "total_usage")
 
 
 def feature_usage_monthly(t: Tables) -> DataFrame:

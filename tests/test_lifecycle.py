@@ -35,6 +35,13 @@ def test_renewals_follow_the_risk_register(spark, odd_dir):
     assert got == {k: (n, len(accounts), mrr) for k, (n, accounts, mrr) in want.items()}
 
 
+def test_peaks_of_the_small_business(golden):
+    # A3 replaces one subscription by another on the same day, so it never holds two.
+    assert rows_text(lifecycle.peak_subscriptions(golden)) == [
+        "A1,3,2024-12-05,27,1200.00,3", "A2,1,2024-07-15,169,300.00,0", "A3,1,2024-10-05,88,400.00,1", "A5,1,2024-12-31,1,50.00,1"
+    ]
+
+
 def test_upgrades_of_the_small_business(golden):
     # S8 also upgrades; its account's churn on 2024-12-15 comes before that.
     assert rows_text(lifecycle.upgrade_to_churn(golden)) == [

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.plans import churn, dashboard, health, revenue
+from revlens.plans import churn, dashboard, health, product, revenue, support
 from revlens.sources import loading
 from revlens.sources.schema import FOREIGN_KEYS, PRIMARY_KEY, TABLES, bounded_columns, required_columns
 from revlens.sources.store import TableStore
@@ -93,6 +93,18 @@ def test_refresh_writes_every_dataset(spark, golden, tmp_path):
     assert counts["mrr_waterfall"] == 24
 
 
+def test_refresh_equals_the_reports_it_derives(spark, odd_dir, tmp_path):
+    t = read_tables(spark, odd_dir)
+    store = TableStore(spark, str(tmp_path))
+    dashboard.refresh_dashboard_tables(t, store)
+    for name, report in {
+        "top_features": product.top_features, "sla_breach_by_priority": support.sla_breach_by_priority,
+        "at_risk_accounts": health.at_risk_accounts, "health_register_colored": health.health_register_colored,
+    }.items():
+        written, direct = store.read(name), report(t)
+        assert written.dtypes == direct.dtypes and rows_text(written) == rows_text(direct), name
+
+
 def test_stream_matches_batch_in_any_file_order(spark, smoke_dir, tmp_path):
     usage = read_tables(spark, smoke_dir).feature_usage
     land = tmp_path / "landing"
