@@ -87,6 +87,24 @@ Pro,features,2,2,20.00,0,1,1,50.0
 Pro,pricing,1,1,0.00,1,0,0,0.0""",
 }
 
+EXPECTED_FIGURES = {
+    "account_mrr": "A1,1200.00,3 A3,150.00,1 A5,50.00,1",
+    "active_mrr_by_industry": "FinTech,1350.00,2 DevTools,50.00,1",
+    "arr_by_referral_source": "organic,3,16800.00,5600.00",
+    "mrr_concentration_by_tier": "Basic,250.00,17.9 Enterprise,1000.00,71.4 Pro,150.00,10.7",
+    "plan_movements": "S2,A1,Enterprise,FinTech,2024-12-01,1000.00,True,False "
+                      "S6,A3,Pro,FinTech,2024-12-01,150.00,False,True S8,A5,Basic,DevTools,2024-12-01,50.00,True,True",
+    "top_features": "1,f1,105 2,f2,70 3,f3,20",
+    "sla_breach_by_priority": "urgent,3,1,33.3 high,1,1,100.0 low,2,0,0.0 other,1,0,0.0",
+    "support_kpis": "7,19.7,28.6,1",
+    "churn_reason_share": "features,2,40.0 pricing,1,20.0 support,2,40.0",
+    "churn_by_quarter_reason": "2024-10-01,features,1 2024-10-01,pricing,1 2024-10-01,support,2 2025-01-01,features,1",
+    "churn_preceding_plan_change": "upgrade_only,1,20.0 downgrade_only,1,20.0 neither,3,60.0",
+    "reactivation_rate": "5,1,20.0",
+    "accounts_by_tier": "Basic,3 Pro,2",
+    "table_row_counts": "accounts,5 subscriptions,10 feature_usage,7 support_tickets,7 churn_events,5",
+}
+
 # (month, new, expansion, contraction, churned, net) for the months that move;
 # every other month of 2023-01..2024-12 is all zeros.
 WATERFALL_MOVES = {

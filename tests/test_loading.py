@@ -39,9 +39,13 @@ def test_export_keeps_empty_texts_and_nulls_apart(spark, tmp_path):
 
 def test_published_tables_are_visible_to_other_sessions(spark, smoke_dir, tmp_path):
     tables = read_tables(spark, smoke_dir)
-    loading.publish_tables(tables, TableStore(spark, str(tmp_path / "published")))
+    named = TableStore(spark, str(tmp_path / "published"), database="revlens")
+    own = TableStore(spark, str(tmp_path / "published_too"))
+    loading.publish_tables(tables, named)
+    loading.publish_tables(tables, own)
     other = spark.newSession()
     assert other.table("revlens.accounts").count() == tables.accounts.distinct().count()
+    assert other.table(f"{own.database}.accounts").count() == tables.accounts.distinct().count()
 
 
 def test_every_stored_date_is_in_the_calendar(spark, smoke_dir):
