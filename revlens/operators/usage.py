@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.numeric import round_ratio
 from ..functions.predicates import is_paid
-from ..tables import distinct_usage
+from ..tables import distinct_by_key
 
 
 # Totals that each usage column gives; a distinct can't be pruned, so callers
@@ -27,19 +27,20 @@ def _totals() -> dict[str, list[Column]]:
     }
 
 
-def usage_per_subscription(usage: DataFrame, keys: list[str], measures: list[str], since=None) -> DataFrame:
-    """Records and totals of ``measures`` per (subscription, keys) with each usage_id once.
+def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: list[str], since=None) -> DataFrame:
+    """Records and totals of ``measures`` per ``keys``, with each usage_id once.
 
-    Filter first (pushed into the scan), then dedup on usage_id, then reduce
-    to one row per subscription and key before any join: the join to
-    subscriptions then carries aggregates, not raw usage, and a subscription
-    holding a large share of usage collapses in the map-side combine.
+    ``keys`` are columns of ``usage`` or of ``subs``, which has the
+    subscription_id and the columns to add to a record; records of other
+    subscriptions drop. Records are shuffled once, to meet their subscription;
+    Spark can split that join where one subscription has very many of them.
     """
     if since is not None:
         usage = usage.where(F.col("usage_date") >= F.lit(config.as_date(since)))
+    own = [k for k in keys if k not in subs.columns]
+    records = distinct_by_key(usage.select("usage_id", "subscription_id", *own, *measures), "usage_id").drop("usage_id")
     totals = _totals()
-    u = distinct_usage(usage, "subscription_id", *keys, *measures)
-    return u.groupBy("subscription_id", *keys).agg(
+    return records.join(subs, "subscription_id").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"), *(total for m in measures for total in totals[m])
     )
 
@@ -52,21 +53,11 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     """
     if since is None:
         since = config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
-    per_sub = usage_per_subscription(usage, [], ["usage_count", "error_count"], since)
-    g = (
-        per_sub.join(subs.select("subscription_id", "account_id"), "subscription_id")
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.sum("records").alias("usage_records"),
-            F.sum("total_usage").alias("total_usage"),
-            F.sum("total_errors").alias("total_errors"),
-            F.sum("error_records").alias("error_records"),
-        )
-    )
+    accounts = subs.where(F.col("account_id").isNotNull()).select("subscription_id", "account_id")
+    g = usage_totals(usage, accounts, ["account_id"], ["usage_count", "error_count"], since)
     return g.select(
         "account_id",
-        F.col("usage_records").cast("bigint"),
+        F.col("records").alias("usage_records"),
         F.col("total_usage").cast("bigint"),
         F.col("total_errors").cast("bigint"),
         F.col("error_records").cast("bigint"),
@@ -76,24 +67,15 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
 
 def feature_totals(usage: DataFrame, subs: DataFrame) -> DataFrame:
     """Adoption totals per (feature, subscription tier) over paid subscriptions."""
-    per_sub = usage_per_subscription(usage, ["feature_name"], list(_totals()))
     paid = subs.where(is_paid()).select("subscription_id", "plan_tier")
-    g = per_sub.join(paid, "subscription_id").groupBy("feature_name", "plan_tier").agg(
-        F.sum("records").alias("event_count"),
-        F.sum("total_usage").alias("total_usage"),
-        F.sum("total_duration_secs").alias("dur_sum"),
-        F.sum("duration_records").alias("dur_n"),
-        F.sum("total_errors").alias("err_sum"),
-        F.sum("error_records").alias("err_n"),
-        F.sum("beta_events").alias("beta_events"),
-    )
+    g = usage_totals(usage, paid, ["feature_name", "plan_tier"], list(_totals()))
     return g.select(
         "feature_name",
         "plan_tier",
-        F.col("event_count").cast("bigint"),
+        F.col("records").alias("event_count"),
         F.col("total_usage").cast("bigint"),
-        round_ratio("dur_sum", "dur_n", 1, 14).alias("avg_duration_secs"),
-        round_ratio("err_sum", "err_n", 2, 14).alias("avg_errors"),
+        round_ratio("total_duration_secs", "duration_records", 1, 14).alias("avg_duration_secs"),
+        round_ratio("total_errors", "error_records", 2, 14).alias("avg_errors"),
         F.col("beta_events").cast("bigint"),
         F.when(F.col("beta_events") > 0, 1).otherwise(0).cast("int").alias("is_beta_feature"),
     )

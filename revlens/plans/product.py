@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.predicates import is_paid, month_start
-from ..operators.usage import feature_totals, usage_per_subscription
+from ..operators.usage import feature_totals, usage_totals
 from ..tables import Tables
 
 
@@ -30,9 +30,8 @@ def feature_adoption(t: Tables) -> DataFrame:
 
 def top_features(t: Tables, k: int = config.TOP_FEATURES_K) -> DataFrame:
     """The k features with the most paid usage, summed over tiers."""
-    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], ["usage_count"])
     paid = t.subscriptions.where(is_paid()).select("subscription_id")
-    return most_used(per_sub.join(paid, "subscription_id"), k)
+    return most_used(usage_totals(t.feature_usage, paid, ["feature_name"], ["usage_count"]), k)
 
 
 def most_used(usage: DataFrame, k: int = config.TOP_FEATURES_K) -> DataFrame:
@@ -49,20 +48,12 @@ def most_used(usage: DataFrame, k: int = config.TOP_FEATURES_K) -> DataFrame:
 def feature_usage_monthly(t: Tables) -> DataFrame:
     """Monthly usage per feature: records, uses, duration, errors, accounts.
 
-    Usage is reduced per (subscription, month, feature) before the join, and
-    distinct accounts are counted from distinct (month, feature, account)
+    Distinct accounts are counted from distinct (month, feature, account)
     rows rather than with a per-group set.
     """
-    u = t.feature_usage.withColumn("month_start", month_start("usage_date"))
-    per_sub = usage_per_subscription(
-        u, ["month_start", "feature_name"], ["usage_count", "usage_duration_secs", "error_count"]
-    )
-    j = per_sub.join(t.subscriptions.select("subscription_id", "account_id"), "subscription_id")
-    per_acc = j.groupBy("month_start", "feature_name", "account_id").agg(
-        F.sum("records").alias("records"),
-        F.sum("total_usage").alias("total_usage"),
-        F.sum("total_duration_secs").alias("total_duration_secs"),
-        F.sum("total_errors").alias("total_errors"),
+    per_acc = usage_totals(
+        t.feature_usage.withColumn("month_start", month_start("usage_date")), t.subscriptions.select("subscription_id", "account_id"),
+        ["month_start", "feature_name", "account_id"], ["usage_count", "usage_duration_secs", "error_count"],
     )
     return per_acc.groupBy("month_start", "feature_name").agg(
         F.sum("records").cast("bigint").alias("records"),
@@ -81,9 +72,8 @@ def feature_reach_approx(t: Tables, since=None, rsd: float = 0.01) -> DataFrame:
     matter how many accounts use it.
     """
     start = config.as_date(since) if since else config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
-    per_sub = usage_per_subscription(t.feature_usage, ["feature_name"], [], start)
-    j = per_sub.join(t.subscriptions.select("subscription_id", "account_id"), "subscription_id")
-    return j.groupBy("feature_name").agg(
+    accounts = t.subscriptions.select("subscription_id", "account_id")
+    return usage_totals(t.feature_usage, accounts, ["feature_name", "account_id"], [], start).groupBy("feature_name").agg(
         F.sum("records").cast("bigint").alias("records"),
         F.approx_count_distinct("account_id", rsd).cast("bigint").alias("accounts_approx"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StringType, StructField, StructType
 
-from ..tables import Tables
+from ..tables import Tables, distinct_by_key, shared_keys, split_by_shared_key
 from .quality import rule_counts
 from .schema import COLUMNS, PRIMARY_KEY, TABLES, conform_schema
 from .store import TableStore, new_run_id
@@ -133,7 +133,7 @@ def publish_tables(t: Tables, store: TableStore) -> DataFrame:
         if table in current:
             path, n = current[table]
         else:
-            path = store.write(table, t.get(table).distinct(), run_id)
+            path = store.write(table, distinct_by_key(t.get(table), PRIMARY_KEY[table]), run_id)
             n = store.count_written(path)
             entries.append((table, path, n))
         spark.read.parquet(path).createOrReplaceTempView(table)
@@ -144,44 +144,35 @@ def publish_tables(t: Tables, store: TableStore) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, row_count bigint")
 
 
-def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct rows, removed repeats): a row seen n times is kept once and
-    its n − 1 further copies are set aside. Counting per distinct row keeps
-    memory flat even when one row repeats very often."""
-    cols = df.columns
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = g.select(*cols)
-    repeats = g.where(F.col("_n") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("copy_number")
-    )
-    return kept, repeats
-
-
 def deduplicate_facts(t: Tables, store: TableStore, tables=("feature_usage", "support_tickets")) -> DataFrame:
     """Write each fact table without exact repeats and quarantine the repeats.
 
     Returns rows read, kept and removed, and how many key values are still
     held by more than one kept row (rows sharing a key but differing
     elsewhere are not repeats and both stay).
+
+    Only rows that share their key with others are compared. Each distinct one
+    is counted once, for all outputs: it is kept, and its further copies are
+    set aside. A row that repeats very often takes no more memory than others.
     """
-    spark = store.spark
     run_id = new_run_id()
     entries, report = [], []
     for table in tables:
-        df = t.get(table)
-        kept, repeats = split_repeats(df)
-        kpath = store.write(table, kept, run_id)
+        df, key = t.get(table), PRIMARY_KEY[table]
+        marks = shared_keys(df, key).persist()
+        single, shared = split_by_shared_key(df, key, marks)
+        counted = shared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).persist()
+        repeats = counted.where(F.col("_n") > 1).select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("copy_number"))
         qpath = store.write(f"{table}_repeats", repeats, run_id)
-        n_kept = store.count_written(kpath)
-        n_rep = store.count_written(qpath)
-        key = PRIMARY_KEY[table]
-        keys_repeated = (
-            spark.read.parquet(kpath).groupBy(key).count().where(F.col("count") > 1).count()
-        )
+        kpath = store.write(table, single.unionAll(counted.select(*df.columns)), run_id)
+        keys_repeated = counted.groupBy(key).count().where(F.col("count") > 1).count()
+        counted.unpersist()
+        marks.unpersist()
+        n_kept, n_rep = store.count_written(kpath), store.count_written(qpath)
         entries += [(table, kpath, n_kept), (f"{table}_repeats", qpath, n_rep)]
         report.append((table, n_kept + n_rep, n_kept, n_rep, keys_repeated))
     store.commit(run_id, entries)
-    return spark.createDataFrame(
+    return store.spark.createDataFrame(
         report,
         "table_name string, rows_read bigint, rows_kept bigint, repeats_removed bigint, keys_repeated bigint",
     )

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import Tables
+from ..tables import Tables, deal_out
 from .schema import FOREIGN_KEYS, PRIMARY_KEY, TABLES, bounded_columns, required_columns
 
 
@@ -39,11 +39,15 @@ def check_not_null(t: Tables) -> DataFrame:
 
 
 def check_primary_key(t: Tables) -> DataFrame:
-    """Key values that are NULL or held by more than one row."""
+    """Key values that are NULL or held by more than one row.
+
+    Keys are dealt out before they are counted. Nearly all differ, so a count in
+    each input split would hold all keys of the split and remove almost nothing.
+    """
     frames = []
     for table in TABLES:
         key = PRIMARY_KEY[table]
-        g = t.get(table).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+        g = deal_out(t.get(table).select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
         frames.append(
             g.where(F.col(key).isNull() | (F.col("occurrences") > 1)).select(
                 F.lit(table).alias("table_name"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .sources.schema import TABLES, conform_schema
 
@@ -75,3 +76,45 @@ def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """
     cols = ["ticket_id", *[c for c in columns if c != "ticket_id"]]
     return tickets.select(*cols).repartition("ticket_id").distinct()
+
+
+def deal_out(df: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` dealt out by ``column``, to as many tasks as a shuffle of the session has.
+
+    Keys and hashes compress so well that Spark would merge these small
+    partitions, and then one task would keep very many keys in memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
+def shared_keys(df: DataFrame, key: str) -> DataFrame:
+    """Marks for the keys that more than one row of ``df`` has: at most 2**20 words of 64 bits, however many keys there are.
+
+    Only hashes of the keys are shuffled. The hash chooses a key's word and bit.
+    """
+    hashes = df.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash"))
+    repeated = deal_out(hashes, "_hash").groupBy("_hash").count().where(F.col("count") > 1)
+    return repeated.groupBy(F.shiftrightunsigned("_hash", 44).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(_hash & 63))")).alias("_bits")
+    )
+
+
+def split_by_shared_key(df: DataFrame, key: str, marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key no other row has, the other rows), told apart without a shuffle of ``df``.
+
+    Keys can have the same mark, so some rows of the second part may be alone
+    under their key; a row of the first part always is. Rows without a key are
+    in the second part.
+    """
+    marks = shared_keys(df, key) if marks is None else marks
+    hashed = F.xxhash64(key)
+    marked = df.withColumn("_word", F.shiftrightunsigned(hashed, 44)).join(F.broadcast(marks), "_word", "left")
+    bit = F.getbit("_bits", hashed.bitwiseAND(F.lit(63)).cast("int"))
+    shared = F.col(key).isNull() | (F.coalesce(bit, F.lit(0)) == 1)
+    return marked.where(~shared).select(*df.columns), marked.where(shared).select(*df.columns)
+
+
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``. Only rows that share their ``key`` with others are shuffled and compared."""
+    single, shared = split_by_shared_key(df, key)
+    return single.unionAll(shared.distinct())
