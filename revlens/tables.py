@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from .sources.schema import TABLES, conform_schema
 
+# Rows whose keys a task can keep in memory beside other tasks.
+ROWS_PER_TASK = 2**20
+
 
 class Tables:
     """The five tables as DataFrames.
@@ -78,13 +81,17 @@ def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     return tickets.select(*cols).repartition("ticket_id").distinct()
 
 
-def deal_out(df: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` dealt out by ``column``, to as many tasks as a shuffle of the session has.
+def deal_out(df: DataFrame, *columns: str, rows: int | None = None) -> DataFrame:
+    """The rows of ``df`` dealt out by ``columns``, about ``ROWS_PER_TASK`` to a task.
 
-    Keys and hashes compress so well that Spark would merge these small
-    partitions, and then one task would keep very many keys in memory.
+    A session's number of shuffle partitions is fixed, so with it the keys that
+    one task keeps in memory would grow with the table. It is only the least
+    number of tasks here. Keys and hashes compress so well that Spark would
+    merge partitions chosen by size. ``rows`` saves counting ``df``.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    rows = df.count() if rows is None else rows
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *columns)
 
 
 def shared_keys(df: DataFrame, key: str) -> DataFrame:
@@ -93,7 +100,7 @@ def shared_keys(df: DataFrame, key: str) -> DataFrame:
     Only hashes of the keys are shuffled. The hash chooses a key's word and bit.
     """
     hashes = df.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash"))
-    repeated = deal_out(hashes, "_hash").groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = deal_out(hashes, "_hash", rows=df.count()).groupBy("_hash").count().where(F.col("count") > 1)
     return repeated.groupBy(F.shiftrightunsigned("_hash", 44).alias("_word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(_hash & 63))")).alias("_bits")
     )
