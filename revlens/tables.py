@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .sources.schema import TABLES, conform_schema
@@ -94,16 +95,21 @@ def deal_out(df: DataFrame, *columns: str, rows: int | None = None) -> DataFrame
     return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *columns)
 
 
+def _bits(hashed: Column) -> Column:
+    """Three of a word's 64 bits, chosen by a hash."""
+    places = (F.shiftrightunsigned(hashed, n).bitwiseAND(F.lit(63)).cast("int") for n in (0, 6, 12))
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+
+
 def shared_keys(df: DataFrame, key: str) -> DataFrame:
     """Marks for the keys that more than one row of ``df`` has: at most 2**20 words of 64 bits, however many keys there are.
 
-    Only hashes of the keys are shuffled. The hash chooses a key's word and bit.
+    Only hashes of the keys are shuffled. The hash chooses a key's word and
+    three bits of it, so that few other keys have all their bits set.
     """
     hashes = df.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash"))
     repeated = deal_out(hashes, "_hash", rows=df.count()).groupBy("_hash").count().where(F.col("count") > 1)
-    return repeated.groupBy(F.shiftrightunsigned("_hash", 44).alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(_hash & 63))")).alias("_bits")
-    )
+    return repeated.groupBy(F.shiftrightunsigned("_hash", 44).alias("_word")).agg(F.bit_or(_bits(F.col("_hash"))).alias("_bits"))
 
 
 def split_by_shared_key(df: DataFrame, key: str, marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +122,8 @@ def split_by_shared_key(df: DataFrame, key: str, marks: DataFrame | None = None)
     marks = shared_keys(df, key) if marks is None else marks
     hashed = F.xxhash64(key)
     marked = df.withColumn("_word", F.shiftrightunsigned(hashed, 44)).join(F.broadcast(marks), "_word", "left")
-    bit = F.getbit("_bits", hashed.bitwiseAND(F.lit(63)).cast("int"))
-    shared = F.col(key).isNull() | (F.coalesce(bit, F.lit(0)) == 1)
+    own = _bits(hashed)
+    shared = F.col(key).isNull() | (F.coalesce("_bits", F.lit(0)).bitwiseAND(own) == own)
     return marked.where(~shared).select(*df.columns), marked.where(shared).select(*df.columns)
 
 

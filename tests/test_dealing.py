@@ -1,8 +1,18 @@
 """Work on keys is split by the number of rows, not by a fixed number of tasks."""
 
-from revlens.tables import ROWS_PER_TASK, deal_out
+from revlens.tables import ROWS_PER_TASK, deal_out, shared_keys, split_by_shared_key
 
 
 def test_more_rows_are_dealt_to_more_tasks(spark):
     assert deal_out(spark.range(100), "id").rdd.getNumPartitions() == 8
     assert deal_out(spark.range(20 * ROWS_PER_TASK), "id").rdd.getNumPartitions() == 20
+
+
+def test_few_single_keys_are_taken_for_shared_ones(spark):
+    # The first half of the keys stands twice.
+    keys = spark.range(1_000_000)
+    rows = keys.unionAll(keys.where("id < 500000"))
+    single, shared = split_by_shared_key(rows, "id", shared_keys(rows, "id"))
+    assert single.where("id < 500000").count() == 0
+    assert shared.where("id < 500000").count() == 1_000_000
+    assert shared.where("id >= 500000").count() < 500
