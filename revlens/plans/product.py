@@ -54,6 +54,7 @@ def feature_usage_monthly(t: Tables) -> DataFrame:
     per_acc = usage_totals(
         t.feature_usage.withColumn("month_start", month_start("usage_date")), t.subscriptions.select("subscription_id", "account_id"),
         ["month_start", "feature_name", "account_id"], ["usage_count", "usage_duration_secs", "error_count"],
+        few_alike=True,
     )
     return per_acc.groupBy("month_start", "feature_name").agg(
         F.sum("records").cast("bigint").alias("records"),

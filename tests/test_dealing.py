@@ -1,5 +1,6 @@
 """Work on keys is split by the number of rows, not by a fixed number of tasks."""
 
+from revlens import jobs, tables
 from revlens.tables import ROWS_PER_TASK, deal_out, shared_keys, split_by_shared_key
 
 
@@ -16,3 +17,13 @@ def test_few_single_keys_are_taken_for_shared_ones(spark):
     assert single.where("id < 500000").count() == 0
     assert shared.where("id < 500000").count() == 1_000_000
     assert shared.where("id >= 500000").count() < 500
+
+
+def test_monthly_usage_is_split_by_its_records(spark, smoke_dir, monkeypatch):
+    want = sorted(map(tuple, jobs.feature_usage_monthly(spark, smoke_dir).collect()), key=str)
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    report = jobs.feature_usage_monthly(spark, smoke_dir)
+    tasks = -(-tables.read_table(spark, smoke_dir, "feature_usage").count() // 100)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert any("month_start" in line and line.endswith(f", {tasks}") for line in plan.splitlines() if "RepartitionByExpression" in line)
+    assert sorted(map(tuple, report.collect()), key=str) == want
