@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.numeric import round_ratio
 from ..functions.predicates import is_paid
-from ..tables import deal_out, distinct_by_key
+from ..tables import deal_out, distinct_by_key, join_by_rows
 
 
 # Totals that each usage column gives; a distinct can't be pruned, so callers
@@ -32,8 +32,8 @@ def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: l
 
     ``keys`` are columns of ``usage`` or of ``subs``, which has the
     subscription_id and the columns to add to a record; records of other
-    subscriptions drop. Records are shuffled once, to meet their subscription;
-    Spark can split that join where one subscription has very many of them.
+    subscriptions drop. Records are shuffled once, to meet their subscription,
+    also where one subscription has very many of them.
 
     Say ``few_alike`` if few records share their ``keys``. They are then dealt out
     before they are added up, because adding up within the join would keep
@@ -42,9 +42,9 @@ def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: l
     if since is not None:
         usage = usage.where(F.col("usage_date") >= F.lit(config.as_date(since)))
     own = [k for k in keys if k not in subs.columns]
-    records = distinct_by_key(usage.select("usage_id", "subscription_id", *own, *measures), "usage_id").drop("usage_id")
+    records = distinct_by_key(usage.select("usage_id", "subscription_id", *own, *measures), "usage_id")
     totals = _totals()
-    joined = records.join(subs, "subscription_id").select(*keys, *measures)
+    joined = join_by_rows(records, subs, "subscription_id", "usage_id", usage).select(*keys, *measures)
     if few_alike:
         joined = deal_out(joined, *keys, rows=usage.count())
     return joined.groupBy(*keys).agg(

@@ -95,6 +95,36 @@ def deal_out(df: DataFrame, *columns: str, rows: int | None = None) -> DataFrame
     return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *columns)
 
 
+def join_by_rows(records: DataFrame, parents: DataFrame, key: str, record_id: str, stored: DataFrame) -> DataFrame:
+    """``records``, without their id, joined with the parent that their ``key`` names: about ``ROWS_PER_TASK`` records to a task.
+
+    Where the session's shuffles have enough tasks for that, Spark plans the
+    join and splits busy keys. With fewer tasks it would have to sort more rows
+    than fit in memory, so both sides are dealt out here. A parent with more
+    records than a task takes is copied, and its records are spread over
+    the copies by ``record_id``. Records are counted by groups of about a
+    thousandth of a task, so hardly any other parents are copied with it.
+    ``stored`` has the rows that ``records`` are made of and is quicker to count.
+    """
+    rows = stored.count()
+    if rows <= ROWS_PER_TASK * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return records.drop(record_id).join(parents, key)
+    group = F.pmod(F.xxhash64(key), F.lit(1000 * rows // ROWS_PER_TASK))
+    counts = stored.where(F.col(key).isNotNull()).groupBy(group.alias("_group")).count()
+    busy = counts.where(F.col("count") > ROWS_PER_TASK).collect()
+    keys = [key]
+    if busy:
+        copies = -(-max(r["count"] for r in busy) // ROWS_PER_TASK)
+        is_busy = group.isin([r["_group"] for r in busy])
+        records = records.withColumn("_copy", F.when(is_busy, F.pmod(F.xxhash64(record_id), F.lit(copies))).otherwise(F.lit(0)))
+        numbers = F.when(is_busy, F.sequence(F.lit(0), F.lit(copies - 1))).otherwise(F.array(F.lit(0))).cast("array<bigint>")
+        parents = parents.withColumn("_copy", F.explode(numbers))
+        keys.append("_copy")
+    rows = max(rows, parents.count())
+    dealt = deal_out(parents, *keys, rows=rows).hint("shuffle_hash")
+    return deal_out(records.drop(record_id), *keys, rows=rows).join(dealt, keys).drop("_copy")
+
+
 def _bits(hashed: Column) -> Column:
     """Three of a word's 64 bits, chosen by a hash."""
     places = (F.shiftrightunsigned(hashed, n).bitwiseAND(F.lit(63)).cast("int") for n in (0, 6, 12))
