@@ -27,7 +27,8 @@ def _totals() -> dict[str, list[Column]]:
     }
 
 
-def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: list[str], since=None, few_alike: bool = False) -> DataFrame:
+def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: list[str], since=None, few_alike: bool = False,
+                 marks: DataFrame | None = None) -> DataFrame:
     """Records and totals of ``measures`` per ``keys``, with each usage_id once.
 
     ``keys`` are columns of ``usage`` or of ``subs``, which has the
@@ -37,12 +38,13 @@ def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: l
 
     Say ``few_alike`` if few records share their ``keys``. They are then dealt out
     before they are added up, because adding up within the join would keep
-    nearly every record in memory and remove almost none.
+    nearly every record in memory and remove almost none. ``marks`` are the
+    shared keys of ``usage``, if they are known.
     """
     if since is not None:
         usage = usage.where(F.col("usage_date") >= F.lit(config.as_date(since)))
     own = [k for k in keys if k not in subs.columns]
-    records = distinct_by_key(usage.select("usage_id", "subscription_id", *own, *measures), "usage_id")
+    records = distinct_by_key(usage.select("usage_id", "subscription_id", *own, *measures), "usage_id", marks)
     totals = _totals()
     joined = join_by_rows(records, subs, "subscription_id", "usage_id", usage).select(*keys, *measures)
     if few_alike:
@@ -52,7 +54,7 @@ def usage_totals(usage: DataFrame, subs: DataFrame, keys: list[str], measures: l
     )
 
 
-def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
+def usage_stats(usage: DataFrame, subs: DataFrame, since=None, marks: DataFrame | None = None) -> DataFrame:
     """Per account: records, usage and errors since ``since`` (no upper bound).
 
     Usage of any subscription counts (trial, unpaid or ended); rows naming
@@ -61,7 +63,7 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     if since is None:
         since = config.REPORT_DATE - _dt.timedelta(days=config.LOOKBACK_DAYS)
     accounts = subs.where(F.col("account_id").isNotNull()).select("subscription_id", "account_id")
-    g = usage_totals(usage, accounts, ["account_id"], ["usage_count", "error_count"], since)
+    g = usage_totals(usage, accounts, ["account_id"], ["usage_count", "error_count"], since, marks=marks)
     return g.select(
         "account_id",
         F.col("records").alias("usage_records"),
@@ -72,10 +74,10 @@ def usage_stats(usage: DataFrame, subs: DataFrame, since=None) -> DataFrame:
     )
 
 
-def feature_totals(usage: DataFrame, subs: DataFrame) -> DataFrame:
+def feature_totals(usage: DataFrame, subs: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Adoption totals per (feature, subscription tier) over paid subscriptions."""
     paid = subs.where(is_paid()).select("subscription_id", "plan_tier")
-    g = usage_totals(usage, paid, ["feature_name", "plan_tier"], list(_totals()))
+    g = usage_totals(usage, paid, ["feature_name", "plan_tier"], list(_totals()), marks=marks)
     return g.select(
         "feature_name",
         "plan_tier",

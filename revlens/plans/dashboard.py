@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..sources.store import TableStore, new_run_id
-from ..tables import Tables
+from ..tables import Tables, shared_keys
 from . import churn, cohorts, health, product, revenue, support
 
 
@@ -62,7 +62,10 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
         return name, path, store.count_written(path)
 
     # Open every table once up front so the worker threads share the reads.
-    t.items()
+    t = Tables(**dict(t.items()))
+    # The register and feature adoption both need each usage record once.
+    t.usage_marks = shared_keys(t.feature_usage, "usage_id").persist()
+    t.usage_marks.count()
     shared = {
         "customer_risk_register": lambda: health.customer_risk_register(t, report_date),
         "feature_adoption": lambda: product.feature_adoption(t),
@@ -70,6 +73,7 @@ def refresh_dashboard_tables(t: Tables, store: TableStore, report_date=config.RE
     }
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         entries = list(pool.map(put, shared.items()))
+        t.usage_marks.unpersist()
         register, adoption, sla = (store.spark.read.parquet(path) for _, path, _ in entries)
         rest = {
             "at_risk_accounts": lambda: register.where(F.col("risk_category") != F.lit("Healthy"))

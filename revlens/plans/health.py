@@ -31,7 +31,7 @@ def _with_scores(rows: DataFrame, t: Tables, since, weights) -> DataFrame:
     Usage and tickets are each reduced per account *before* they meet the
     account rows, which avoids a usage x ticket fan-out.
     """
-    us = usage_stats(t.feature_usage, t.subscriptions, since).select(
+    us = usage_stats(t.feature_usage, t.subscriptions, since, t.usage_marks).select(
         "account_id", F.col("total_usage").alias("U"), F.col("total_errors").alias("E"),
         F.col("error_records").alias("r_raw"),
     )

@@ -20,7 +20,7 @@ def feature_adoption(t: Tables) -> DataFrame:
     (feature, tier) rows only, whose count is bounded by the catalogue of
     features times tiers, never by the usage volume.
     """
-    ft = feature_totals(t.feature_usage, t.subscriptions)
+    ft = feature_totals(t.feature_usage, t.subscriptions, t.usage_marks)
     rank = F.rank().over(Window.orderBy(F.col("total_usage").desc()))
     return ft.select(
         "feature_name", "plan_tier", "event_count", "total_usage", "avg_duration_secs",

@@ -19,8 +19,13 @@ class Tables:
 
     Each table is given either as a DataFrame or as a zero-argument loader
     that is called on first use, so a report only opens the tables it reads.
+
+    ``usage_marks`` are the :func:`shared_keys` of all usage, if several
+    reports are to use them; without them each report finds its own.
     """
 
+    usage_marks: DataFrame | None = None
+
     def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
         missing = set(TABLES) - set(tables)
         if missing:
@@ -157,7 +162,10 @@ def split_by_shared_key(df: DataFrame, key: str, marks: DataFrame | None = None)
     return marked.where(~shared).select(*df.columns), marked.where(shared).select(*df.columns)
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of ``df``. Only rows that share their ``key`` with others are shuffled and compared."""
-    single, shared = split_by_shared_key(df, key)
+def distinct_by_key(df: DataFrame, key: str, marks: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``df``. Only rows that share their ``key`` with others are shuffled and compared.
+
+    ``marks`` may come from a table that has more rows than ``df``.
+    """
+    single, shared = split_by_shared_key(df, key, marks)
     return single.unionAll(shared.distinct())

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from revlens import tables
 from revlens.plans import churn, dashboard, health, product, revenue, support
 from revlens.sources import loading
 from revlens.sources.schema import FOREIGN_KEYS, PRIMARY_KEY, TABLES, bounded_columns, required_columns
@@ -93,6 +94,23 @@ def test_refresh_writes_every_dataset(spark, golden, tmp_path):
     assert counts["mrr_waterfall"] == 24
 
 
+def test_refresh_looks_for_repeated_usage_once(spark, golden, tmp_path, monkeypatch):
+    searched, shared_keys = [], tables.shared_keys
+
+    def search(df, key):
+        searched.append(key)
+        return shared_keys(df, key)
+
+    monkeypatch.setattr(tables, "shared_keys", search)
+    monkeypatch.setattr(dashboard, "shared_keys", search, raising=False)
+    repeated = Tables(**{**dict(golden.items()), "feature_usage": golden.feature_usage.unionAll(golden.feature_usage)})
+    store = TableStore(spark, str(tmp_path))
+    dashboard.refresh_dashboard_tables(repeated, store)
+    assert searched == ["usage_id"]
+    assert rows_text(store.read("feature_adoption")) == rows_text(product.feature_adoption(golden))
+    assert rows_text(store.read("customer_risk_register")) == rows_text(health.customer_risk_register(golden))
+
+
 def test_refresh_equals_the_reports_it_derives(spark, odd_dir, tmp_path):
     t = read_tables(spark, odd_dir)
     store = TableStore(spark, str(tmp_path))
